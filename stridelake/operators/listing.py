@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import jsonfn
 from stridelake.operators.prefix import exclusive_prefix_sum
-from stridelake.operators.versions import final_attempts
 
 LISTING_ENDPOINT = "/athlete/activities"
 RUN_KEY = ["run_id", "account_id"]
@@ -36,41 +35,48 @@ class ListingWalk:
     records: DataFrame    # run_id, account_id, page, pos, ordinal, record (JSON text), fields
 
 
-def walk_listing(log: DataFrame, final: DataFrame | None = None) -> ListingWalk:
+def listing_pages(log: DataFrame) -> DataFrame:
+    """Final answer of every numbered listing page: run, account, page, status, n, body, per_page.
+
+    A page number identifies the listing request of a run and account, so the
+    final attempt is taken per page in one aggregation straight from the log
+    (logged copies are identical and fall away).
+    """
+    pages = (log.where(F.col("endpoint") == LISTING_ENDPOINT)
+             .select(*RUN_KEY,
+                     F.try_element_at("params", F.lit("page")).try_cast("int").alias("page"),
+                     F.try_element_at("params", F.lit("per_page")).try_cast("int").alias("per_page"),
+                     "attempt", "requested_at", "response_id", "status", "body"))
+    return (pages.groupBy(*RUN_KEY, "page")
+            .agg(F.max_by(F.struct("status", "body", "per_page"),
+                          F.struct("attempt", "requested_at", "response_id")).alias("p"))
+            .select(*RUN_KEY, "page", "p.status", "p.body", "p.per_page",
+                    jsonfn.array_length("p.body").alias("n")))
+
+
+def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
     """Replay the listing walk of every (run, account) found in ``log``."""
-    if final is None:
-        final = final_attempts(log, F.col("endpoint") == LISTING_ENDPOINT)
-    else:
-        final = final.where(F.col("endpoint") == LISTING_ENDPOINT)
-    pages_all = final.select(
-        *RUN_KEY,
-        F.try_element_at("params", F.lit("page")).try_cast("int").alias("page"),
-        F.try_element_at("params", F.lit("per_page")).try_cast("int").alias("per_page"),
-        "status", "body", jsonfn.array_length("body").alias("n"),
-        "requested_at", "response_id")
-    accounts = pages_all.select(*RUN_KEY).distinct()
-    numbered = (pages_all.where(F.col("page") >= 1)
-                .groupBy(*RUN_KEY, "page")
-                .agg(F.max_by(F.struct("status", "body", "n", "per_page"),
-                              F.struct("requested_at", "response_id")).alias("p"))
-                .select(*RUN_KEY, "page", "p.*"))
-    ok = (F.col("status") == 200) & F.coalesce(F.col("n") > 0, F.lit(False))
-    first_bad = numbered.where(~ok).groupBy(*RUN_KEY).agg(F.min("page").alias("first_bad"))
+    pages = pages if pages is not None else listing_pages(log)
+    meta = pages.select(*RUN_KEY, "page", "per_page",
+                        ((F.col("status") == 200) & F.coalesce(F.col("n") > 0, F.lit(False))).alias("ok"),
+                        F.coalesce((F.col("status") == 200) & (F.col("n") == 0), F.lit(False)).alias("empty"))
+    numbered = meta.where(F.col("page") >= 1)
+    summary = meta.groupBy(*RUN_KEY).agg(
+        F.min(F.when((F.col("page") >= 1) & ~F.col("ok"), F.col("page"))).alias("first_bad"),
+        F.max(F.when(F.col("page") == 1, F.col("per_page"))).alias("per_page"))
     candidates = (numbered.select(*RUN_KEY, (F.col("page") + 1).alias("page"))
-                  .unionByName(accounts.withColumn("page", F.lit(1))))
+                  .unionByName(summary.select(*RUN_KEY, F.lit(1).alias("page"))))
     first_missing = (candidates.join(numbered.select(*RUN_KEY, "page"), [*RUN_KEY, "page"], "left_anti")
                      .groupBy(*RUN_KEY).agg(F.min("page").alias("first_missing")))
-    ends = (accounts.join(first_bad, RUN_KEY, "left").join(first_missing, RUN_KEY, "left")
-            .withColumn("end_page", F.least("first_bad", "first_missing"))
-            .select(*RUN_KEY, "end_page"))
-    end_info = (numbered.join(ends, RUN_KEY).where(F.col("page") == F.col("end_page"))
-                .select(*RUN_KEY, ((F.col("status") == 200) & (F.col("n") == 0)).alias("complete")))
-    first_page = numbered.where(F.col("page") == 1).select(*RUN_KEY, "per_page")
-    acc = (ends.join(end_info, RUN_KEY, "left").join(first_page, RUN_KEY, "left")
-           .select(*RUN_KEY, "end_page",
-                   F.coalesce("complete", F.lit(False)).alias("complete"),
+    ends = (summary.join(first_missing, RUN_KEY, "left")
+            .withColumn("end_page", F.least("first_bad", "first_missing")))
+    end_empty = (numbered.where("empty").select(*RUN_KEY, F.col("page").alias("end_page"))
+                 .withColumn("complete", F.lit(True)))
+    acc = (ends.join(end_empty, [*RUN_KEY, "end_page"], "left")
+           .select(*RUN_KEY, "end_page", F.coalesce("complete", F.lit(False)).alias("complete"),
                    (F.col("end_page") - 1).cast("bigint").alias("n_pages"), "per_page"))
-    before = (numbered.join(ends, RUN_KEY).where(F.col("page") < F.col("end_page"))
+    before = (pages.join(ends.select(*RUN_KEY, "end_page"), RUN_KEY)
+              .where((F.col("page") >= 1) & (F.col("page") < F.col("end_page")))
               .select(*RUN_KEY, "page", "n", "body"))
     before = exclusive_prefix_sum(before, RUN_KEY, "page", "n", "offset")
     records = (before.select(*RUN_KEY, "page", "offset",

@@ -46,20 +46,20 @@ def distinct_responses(log: DataFrame) -> DataFrame:
 def final_attempts(log: DataFrame, endpoint_filter: Column | None = None) -> DataFrame:
     """One row per request: its final attempt plus attempt statistics.
 
-    Columns: the request key, params, the final attempt's status, headers,
-    body, requested_at and response_id, and ``attempts`` (distinct attempt
-    numbers), ``n_throttled``, ``first_at``, ``last_at`` over all attempts.
+    Columns: the request key, params, the final attempt's status, body,
+    requested_at and response_id, and ``attempts`` (distinct attempt
+    numbers), ``n_throttled`` (distinct 429 responses), ``first_at``,
+    ``last_at`` over all attempts.  Logged copies of a response are identical,
+    so one aggregation both removes them and picks the final attempt.
     """
-    resp = distinct_responses(log)
-    if endpoint_filter is not None:
-        resp = resp.where(endpoint_filter)
+    resp = log if endpoint_filter is None else log.where(endpoint_filter)
     resp = resp.withColumn("params_text", params_text(F.col("params")))
     last = F.max_by(F.struct("attempt", "status", "body", "requested_at", "response_id", "params"),
                     F.struct("attempt", "requested_at", "response_id")).alias("f")
     return (resp.groupBy(*REQUEST_KEY)
             .agg(last,
                  F.count_distinct("attempt").alias("attempts"),
-                 F.count(F.when(F.col("status") == 429, 1)).alias("n_throttled"),
+                 F.count_distinct(F.when(F.col("status") == 429, F.col("response_id"))).alias("n_throttled"),
                  F.min("requested_at").alias("first_at"),
                  F.max("requested_at").alias("last_at"))
             .select(*REQUEST_KEY, F.col("f.params").alias("params"), F.col("f.attempt").alias("final_attempt"),

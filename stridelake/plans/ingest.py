@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from stridelake.functions import jsonfn
 from stridelake.functions.timefn import iso_instant
 from stridelake.operators.listing import RUN_KEY, ListingWalk, walk_listing, worklists
-from stridelake.operators.versions import final_attempts
 from stridelake.session import work_dir
 from stridelake.sinks.landing import land_jsonl, land_keyed
 from stridelake.sources.tables import read_table
@@ -36,40 +35,47 @@ PROFILE_FIELDS = "id bigint, firstname string, lastname string, country string,
 
 @dataclass
 class Replay:
-    final: DataFrame        # final attempt of every request
+    log: DataFrame
     walk: ListingWalk
     worklist: DataFrame     # run_id, account_id, id (distinct)
 
+    def answers(self, pattern: str) -> DataFrame:
+        return per_id_answers(self.log, pattern)
+
 
 def replay(log: DataFrame) -> Replay:
-    final = final_attempts(log)
-    walk = walk_listing(log, final)
-    return Replay(final=final, walk=walk, worklist=worklists(walk))
+    walk = walk_listing(log)
+    return Replay(log=log, walk=walk, worklist=worklists(walk))
 
 
-def _per_id_answers(final: DataFrame, pattern: str) -> DataFrame:
+def per_id_answers(log: DataFrame, pattern: str) -> DataFrame:
     """Final answer per (run, account, id) of the per-id endpoint matching ``pattern``."""
-    rows = (final.where(F.col("endpoint").rlike(pattern))
+    rows = (log.where(F.col("endpoint").rlike(pattern))
             .withColumn("id", F.regexp_extract("endpoint", pattern, 1).try_cast("bigint")))
     return (rows.groupBy(*RUN_KEY, "id")
-            .agg(F.max_by(F.struct("status", "body"), F.struct("requested_at", "response_id")).alias("a"))
+            .agg(F.max_by(F.struct("status", "body"),
+                          F.struct("attempt", "requested_at", "response_id")).alias("a"))
             .select(*RUN_KEY, "id", "a.status", "a.body"))
 
 
+def profile_answers(log: DataFrame) -> DataFrame:
+    """Final answer of each (run, account) profile request."""
+    return (log.where(F.col("endpoint") == PROFILE_ENDPOINT)
+            .groupBy(*RUN_KEY)
+            .agg(F.max_by(F.struct("status", "body"),
+                          F.struct("attempt", "requested_at", "response_id")).alias("a"))
+            .select(*RUN_KEY, "a.status", "a.body"))
+
+
 def _landed(status: str = "status", body: str = "body"):
     return F.coalesce((F.col(status) == 200) & jsonfn.is_object(body), F.lit(False))
 
 
 # --- profile ----------------------------------------------------------------
 
-def profile_fetch_of(log: DataFrame, final: DataFrame | None = None) -> DataFrame:
+def profile_fetch_of(log: DataFrame) -> DataFrame:
     """Outcome of every (run, account) profile request and the fields of landed profiles."""
-    final = final if final is not None else final_attempts(log, F.col("endpoint") == PROFILE_ENDPOINT)
-    prof = (final.where(F.col("endpoint") == PROFILE_ENDPOINT)
-            .groupBy(*RUN_KEY)
-            .agg(F.max_by(F.struct("status", "body"), F.struct("requested_at", "response_id")).alias("a"))
-            .select(*RUN_KEY, "a.status", "a.body")
-            .withColumn("f", jsonfn.fields("body", PROFILE_FIELDS)))
+    prof = profile_answers(log).withColumn("f", jsonfn.fields("body", PROFILE_FIELDS))
     landed = F.coalesce((F.col("status") == 200) & jsonfn.is_object("body") & F.col("f.id").isNotNull(),
                         F.lit(False))
     return prof.select(
@@ -151,7 +157,7 @@ def duplicate_listing_records(spark: SparkSession, root: str) -> DataFrame:
 def activity_detail_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Detail request outcome of every distinct listed id, with fields of landed documents."""
     rp = rp or replay(log)
-    answers = _per_id_answers(rp.final, DETAIL_PATTERN)
+    answers = rp.answers(DETAIL_PATTERN)
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
     f = jsonfn.fields("body", "sport_type string, distance double")
@@ -173,7 +179,7 @@ def activity_detail_fetch(spark: SparkSession, root: str) -> DataFrame:
 def activity_stream_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Series request outcome of every distinct listed id: channels and sample count when landed."""
     rp = rp or replay(log)
-    answers = _per_id_answers(rp.final, SERIES_PATTERN)
+    answers = rp.answers(SERIES_PATTERN)
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
     n_time = jsonfn.array_length(F.get_json_object("body", "$.time.data")).cast("bigint")
@@ -200,13 +206,11 @@ INGEST_DATASETS = ["athlete", "activities", "ids", "activity", "streams"]
 def account_ingest_run_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Landed document counts per run, account and dataset of a whole download."""
     rp = rp or replay(log)
-    prof = (rp.final.where(F.col("endpoint") == PROFILE_ENDPOINT)
-            .groupBy(*RUN_KEY)
-            .agg(F.max_by(_landed(), F.struct("requested_at", "response_id")).alias("ok")))
+    prof = profile_answers(rp.log).select(*RUN_KEY, _landed().alias("ok"))
     recs = rp.walk.records.groupBy(*RUN_KEY).agg(F.count("*").alias("n_records"))
-    det = (rp.worklist.join(_per_id_answers(rp.final, DETAIL_PATTERN), [*RUN_KEY, "id"])
+    det = (rp.worklist.join(rp.answers(DETAIL_PATTERN), [*RUN_KEY, "id"])
            .where(_landed()).groupBy(*RUN_KEY).agg(F.count("*").alias("n_activity")))
-    ser = (rp.worklist.join(_per_id_answers(rp.final, SERIES_PATTERN), [*RUN_KEY, "id"])
+    ser = (rp.worklist.join(rp.answers(SERIES_PATTERN), [*RUN_KEY, "id"])
            .where(_landed()).groupBy(*RUN_KEY).agg(F.count("*").alias("n_streams")))
     wide = (prof.join(recs, RUN_KEY, "left").join(det, RUN_KEY, "left").join(ser, RUN_KEY, "left"))
 
@@ -223,21 +227,66 @@ def account_ingest_run_of(log: DataFrame, rp: Replay | None = None) -> DataFrame
 
 
 def account_ingest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the whole download, land every dataset, and count what landed."""
+    """Replay the whole download, land every dataset, and count what landed.
+
+    The replayed answers (the response table of this run) are written once
+    to the work area and every later step reads that table, so no step
+    re-derives them and the lineage of the landing jobs stays short.
+    """
     log = read_table(spark, root, "api_responses")
-    rp = replay(log)
     base = work_dir(spark, "account_ingest_run")
-    profiles = profile_fetch_of(log, rp.final).where("landed")
+    log.write.parquet(f"{base}/responses")
+    log = spark.read.parquet(f"{base}/responses")
+    rp = replay(log)
+    profiles = profile_fetch_of(log).where("landed")
     ok_accounts = profiles.select(*RUN_KEY)
     land_jsonl(profiles.select(*RUN_KEY, "body"), f"{base}/athlete")
     records = rp.walk.records.join(ok_accounts, RUN_KEY, "left_semi")
     land_jsonl(records.select(*RUN_KEY, "ordinal", "record"), f"{base}/activities", order=[*RUN_KEY, "ordinal"])
     land_jsonl(records.where(F.col("id").isNotNull()).select(*RUN_KEY, "ordinal", "id"), f"{base}/ids",
                order=[*RUN_KEY, "ordinal"])
-    for name, fetched in (("activity", activity_detail_fetch_of(log, rp)), ("streams", activity_stream_fetch_of(log, rp))):
+    for name, fetched in (("activity", activity_detail_fetch_of(log, rp)),
+                          ("streams", activity_stream_fetch_of(log, rp))):
         land_jsonl(fetched.where("landed").join(ok_accounts, RUN_KEY, "left_semi").select(*RUN_KEY, "id", "body"),
                    f"{base}/{name}")
-    return account_ingest_run_of(log, rp)
+    return landed_counts(spark, base, profile_answers(log).select(*RUN_KEY))
+
+
+LANDED_SCHEMAS = {
+    "athlete": "run_id bigint, account_id bigint, body string",
+    "activities": "run_id bigint, account_id bigint, ordinal bigint, record string",
+    "activity": "run_id bigint, account_id bigint, id bigint, body string",
+    "streams": "run_id bigint, account_id bigint, id bigint, body string",
+}
+
+
+def landed_counts(spark: SparkSession, base: str, accounts: DataFrame) -> DataFrame:
+    """Counts per run, account and dataset of what a download landed under ``base``.
+
+    ``accounts`` lists the (run, account) pairs that were attempted; those
+    whose profile did not land report zero for every dataset.
+    """
+    def read(name: str) -> DataFrame:
+        return spark.read.schema(LANDED_SCHEMAS[name]).json(f"{base}/{name}")
+
+    def count(name: str, distinct_ids: bool) -> DataFrame:
+        agg = F.count_distinct("id") if distinct_ids else F.count("*")
+        return read(name).groupBy(*RUN_KEY).agg(agg.alias(f"n_{name}"))
+
+    wide = accounts.join(read("athlete").select(*RUN_KEY).distinct().withColumn("ok", F.lit(True)), RUN_KEY, "left")
+    for name, distinct_ids in (("activities", False), ("activity", True), ("streams", True)):
+        wide = wide.join(count(name, distinct_ids), RUN_KEY, "left")
+
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    counts = F.array(
+        F.struct(F.lit("athlete").alias("dataset"), F.col("ok").isNotNull().cast("bigint").alias("n")),
+        F.struct(F.lit("activities").alias("dataset"), n("n_activities").alias("n")),
+        F.struct(F.lit("ids").alias("dataset"), n("n_activities").alias("n")),
+        F.struct(F.lit("activity").alias("dataset"), n("n_activity").alias("n")),
+        F.struct(F.lit("streams").alias("dataset"), n("n_streams").alias("n")))
+    return wide.select(*RUN_KEY, F.inline(counts))
 
 
 def ingest_resume_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
@@ -249,7 +298,7 @@ def ingest_resume_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
         reason = (F.when(s.isNull(), "never_requested").when(s == 429, "throttled")
                   .when(s.between(500, 599), "server_error")
                   .when((s == 200) & ~jsonfn.is_object("body"), "bad_body"))
-        parts.append(rp.worklist.join(_per_id_answers(rp.final, pattern), [*RUN_KEY, "id"], "left")
+        parts.append(rp.worklist.join(rp.answers(pattern), [*RUN_KEY, "id"], "left")
                      .select(*RUN_KEY, "id", F.lit(dataset).alias("dataset"), reason.alias("reason")))
     return parts[0].unionByName(parts[1]).where(F.col("reason").isNotNull())
 
@@ -283,7 +332,7 @@ def summary_detail_reconcile_of(log: DataFrame, rp: Replay | None = None) -> Dat
     summary = (rp.walk.records.where(F.col("id").isNotNull())
                .groupBy(*RUN_KEY, "id")
                .agg(F.min_by(F.struct("sport_type", "distance"), "ordinal").alias("s")))
-    det = _per_id_answers(rp.final, DETAIL_PATTERN).withColumn("d", jsonfn.fields("body", DETAIL_FIELDS))
+    det = rp.answers(DETAIL_PATTERN).withColumn("d", jsonfn.fields("body", DETAIL_FIELDS))
     both = summary.join(det, [*RUN_KEY, "id"], "left")
     differs = ~(F.col("s.sport_type").eqNullSafe(F.col("d.sport_type"))
                 & F.col("s.distance").eqNullSafe(F.col("d.distance")))
