@@ -370,3 +370,80 @@ def overlapping_activities_of(activities: DataFrame, bucket_s: int = OVERLAP_BUC
 
 def overlapping_activities(spark: SparkSession, root: str) -> DataFrame:
     return overlapping_activities_of(read_table(spark, root, "activities"))
+
+
+# --- reference SQL (DuckDB) for the reports above -------------------------------------
+# Each statement runs over views named after the tables and states the report's rows.
+
+CURRENT_VERSIONS_SQL = ("(SELECT * FROM activities WHERE id IS NOT NULL "
+                        "QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)")
+START_TS_SQL = (r"CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+                r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})') THEN timezone('UTC', try_cast(start_date AS TIMESTAMPTZ)) END")
+
+ATHLETE_TOTALS_SQL = f"""
+SELECT athlete_id, count(*) AS n_activities, sum(distance) AS distance_m, CAST(sum(moving_time) AS BIGINT) AS moving_s,
+       sum(total_elevation_gain) AS elevation_m, min({START_TS_SQL}) AS first_start, max({START_TS_SQL}) AS last_start
+FROM {CURRENT_VERSIONS_SQL} WHERE athlete_id IS NOT NULL GROUP BY athlete_id
+"""
+
+COMMUTE_SHARE_SQL = f"""
+SELECT athlete_id, count(*) AS n_activities, count(*) FILTER (WHERE commute) AS n_commute,
+       count(*) FILTER (WHERE commute) / count(*) AS commute_share,
+       coalesce(sum(distance) FILTER (WHERE commute), 0) AS commute_m
+FROM {CURRENT_VERSIONS_SQL} WHERE athlete_id IS NOT NULL GROUP BY athlete_id
+"""
+
+GEAR_MILEAGE_SQL = f"""
+SELECT gear_id, count(*) AS n_activities, sum(distance) AS distance_m, max({START_TS_SQL}) AS last_used
+FROM {CURRENT_VERSIONS_SQL} WHERE gear_id IS NOT NULL GROUP BY gear_id
+"""
+
+START_HOUR_PROFILE_SQL = f"""
+SELECT athlete_id, CAST(substr(start_date_local, 12, 2) AS INTEGER) AS hour, count(*) AS n_activities
+FROM {CURRENT_VERSIONS_SQL}
+WHERE athlete_id IS NOT NULL AND regexp_full_match(substr(start_date_local, 12, 2), '([01][0-9]|2[0-3])')
+GROUP BY ALL
+"""
+
+MONTHLY_SPORT_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', {START_TS_SQL}) AS DATE) AS month, sport_type, count(*) AS n_activities,
+       count(DISTINCT athlete_id) AS n_athletes, sum(distance) AS distance_m
+FROM {CURRENT_VERSIONS_SQL} WHERE {START_TS_SQL} IS NOT NULL GROUP BY ALL
+"""
+
+LONGEST_ACTIVITIES_SQL = f"""
+SELECT athlete_id, CAST(rank AS INTEGER) AS rank, id, distance, name FROM (
+  SELECT athlete_id, id, distance, name,
+         row_number() OVER (PARTITION BY athlete_id ORDER BY distance DESC, id ASC) AS rank
+  FROM {CURRENT_VERSIONS_SQL} WHERE athlete_id IS NOT NULL AND distance IS NOT NULL) WHERE rank <= 3
+"""
+
+SPORT_LEADERBOARD_SQL = f"""
+SELECT sport_type, CAST(rank AS INTEGER) AS rank, athlete_id, total_m FROM (
+  SELECT sport_type, athlete_id, total_m,
+         row_number() OVER (PARTITION BY sport_type ORDER BY total_m DESC NULLS LAST, athlete_id ASC) AS rank
+  FROM (SELECT sport_type, athlete_id, sum(distance) AS total_m FROM {CURRENT_VERSIONS_SQL}
+        WHERE athlete_id IS NOT NULL AND sport_type IS NOT NULL GROUP BY ALL)) WHERE rank <= 10
+"""
+
+SPEED_OUTLIER_ACTIVITIES_SQL = f"""
+SELECT a.id, a.athlete_id, a.sport_type, a.max_speed, s.max_speed_mps, a.max_speed / s.max_speed_mps AS ratio
+FROM {CURRENT_VERSIONS_SQL} a JOIN sport_types s ON a.sport_type = s.sport_type
+WHERE a.max_speed IS NOT NULL AND s.max_speed_mps IS NOT NULL AND a.max_speed > s.max_speed_mps
+"""
+
+ROLLING_TRAINING_LOAD_SQL = f"""
+WITH days AS (
+  SELECT athlete_id, try_strptime(substr(start_date_local, 1, 10), '%Y-%m-%d')::DATE AS local_date,
+         CAST(sum(moving_time) AS BIGINT) AS day_s
+  FROM {CURRENT_VERSIONS_SQL}
+  WHERE athlete_id IS NOT NULL AND try_strptime(substr(start_date_local, 1, 10), '%Y-%m-%d') IS NOT NULL
+  GROUP BY ALL)
+SELECT athlete_id, local_date, day_s,
+       CAST(sum(day_s) OVER (PARTITION BY athlete_id ORDER BY local_date
+            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS load_7d,
+       CAST(sum(day_s) OVER (PARTITION BY athlete_id ORDER BY local_date
+            RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS load_28d,
+       CASE WHEN load_28d <> 0 THEN load_7d / (load_28d / 4.0) END AS acwr
+FROM days
+"""

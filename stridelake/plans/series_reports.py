@@ -428,3 +428,21 @@ def max_hr_percentile_approx_of(streams: DataFrame, activities: DataFrame, accur
 
 def max_hr_percentile_approx(spark: SparkSession, root: str) -> DataFrame:
     return max_hr_percentile_approx_of(_streams(spark, root), read_table(spark, root, "activities"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+FILENAME_KEY_SQL = r"""
+SELECT file_path, regexp_extract(file_path, '([0-9]+)_streams\.json$', 1) AS id_text,
+       CASE WHEN id_text <> '' THEN try_cast(id_text AS BIGINT) END AS id
+FROM activity_streams
+"""
+
+HR_DROPOUT_REPORT_SQL = """
+SELECT file_path, CAST(len(heartrate.data) AS BIGINT) AS n,
+       CAST(len(list_filter(heartrate.data, lambda x: x = 0)) AS BIGINT) AS n_zero, n_zero / n AS zero_share,
+       CAST(coalesce(list_max(list_transform(string_split_regex(
+            array_to_string(list_transform(heartrate.data, lambda x: CASE WHEN x = 0 THEN 'z' ELSE 'n' END), ''), 'n+'),
+            lambda s: length(s))), 0) AS BIGINT) AS longest_zero_run
+FROM activity_streams WHERE heartrate IS NOT NULL AND len(heartrate.data) > 0
+"""

@@ -194,3 +194,18 @@ def request_table_of(activities: DataFrame) -> DataFrame:
 
 def request_table(spark: SparkSession, root: str) -> DataFrame:
     return request_table_of(_activities(spark, root))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+REQUEST_TABLE_SQL = """
+WITH owners AS (
+  SELECT id, arg_max(athlete_id, fetched_at) AS athlete_id FROM activities
+  WHERE athlete_id IS NOT NULL AND id IS NOT NULL GROUP BY id)
+SELECT id, 'activity' AS dataset, athlete_id, '/activities/' || id AS endpoint, NULL::VARCHAR AS keys,
+       NULL::VARCHAR AS key_by_type, athlete_id || '/activity/' || id || '_activity.json' AS target FROM owners
+UNION ALL
+SELECT id, 'streams', athlete_id, '/activities/' || id || '/streams',
+       'time,distance,latlng,altitude,heartrate,cadence,moving,velocity_smooth,grade_smooth', 'true',
+       athlete_id || '/streams/' || id || '_streams.json' FROM owners
+"""
