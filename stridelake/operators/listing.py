@@ -31,32 +31,45 @@ SUMMARY_FIELDS = "id bigint, name string, sport_type string, start_date string,
 @dataclass
 class ListingWalk:
     accounts: DataFrame   # run_id, account_id, end_page, complete, n_pages, per_page
-    pages: DataFrame      # run_id, account_id, page, n, body, offset  (pages before the end)
+    pages: DataFrame      # run_id, account_id, page, n, response_id, offset  (pages before the end)
     records: DataFrame    # run_id, account_id, page, pos, ordinal, record (JSON text), fields
 
 
 def listing_pages(log: DataFrame) -> DataFrame:
-    """Final answer of every numbered listing page: run, account, page, status, n, body, per_page.
+    """Final answer of every numbered listing page: run, account, page, status, n, per_page, response_id.
 
     A page number identifies the listing request of a run and account, so the
     final attempt is taken per page in one aggregation straight from the log
-    (logged copies are identical and fall away).
+    (logged copies are identical and fall away).  Only small facts travel
+    through the aggregation: the element count is taken from the body before
+    it, and bodies are fetched later for the pages that are actually used.
     """
     pages = (log.where(F.col("endpoint") == LISTING_ENDPOINT)
              .select(*RUN_KEY,
                      F.try_element_at("params", F.lit("page")).try_cast("int").alias("page"),
                      F.try_element_at("params", F.lit("per_page")).try_cast("int").alias("per_page"),
-                     "attempt", "requested_at", "response_id", "status", "body"))
+                     "attempt", "requested_at", "response_id", "status",
+                     jsonfn.array_length("body").alias("n")))
     return (pages.groupBy(*RUN_KEY, "page")
-            .agg(F.max_by(F.struct("status", "body", "per_page"),
+            .agg(F.max_by(F.struct("status", "n", "per_page", "response_id"),
                           F.struct("attempt", "requested_at", "response_id")).alias("p"))
-            .select(*RUN_KEY, "page", "p.status", "p.body", "p.per_page",
-                    jsonfn.array_length("p.body").alias("n")))
+            .select(*RUN_KEY, "page", "p.status", "p.n", "p.per_page", "p.response_id"))
+
+
+def response_bodies(log: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` (with a response_id column) plus the body of that response, once per response."""
+    bodies = log.select("response_id", "body").join(chosen.select("response_id").distinct(), "response_id",
+                                                    "left_semi")
+    return chosen.join(bodies.dropDuplicates(["response_id"]), "response_id", "left")
 
 
 def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
-    """Replay the listing walk of every (run, account) found in ``log``."""
-    pages = pages if pages is not None else listing_pages(log)
+    """Replay the listing walk of every (run, account) found in ``log``.
+
+    The page table (one small row per listing page) is checkpointed once,
+    because the walk reads it several times.
+    """
+    pages = (pages if pages is not None else listing_pages(log)).checkpoint()
     meta = pages.select(*RUN_KEY, "page", "per_page",
                         ((F.col("status") == 200) & F.coalesce(F.col("n") > 0, F.lit(False))).alias("ok"),
                         F.coalesce((F.col("status") == 200) & (F.col("n") == 0), F.lit(False)).alias("empty"))
@@ -77,10 +90,10 @@ def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
                    (F.col("end_page") - 1).cast("bigint").alias("n_pages"), "per_page"))
     before = (pages.join(ends.select(*RUN_KEY, "end_page"), RUN_KEY)
               .where((F.col("page") >= 1) & (F.col("page") < F.col("end_page")))
-              .select(*RUN_KEY, "page", "n", "body"))
+              .select(*RUN_KEY, "page", "n", "response_id"))
     before = exclusive_prefix_sum(before, RUN_KEY, "page", "n", "offset")
-    records = (before.select(*RUN_KEY, "page", "offset",
-                             F.posexplode(jsonfn.elements("body")).alias("pos", "record"))
+    records = (response_bodies(log.where(F.col("endpoint") == LISTING_ENDPOINT), before)
+               .select(*RUN_KEY, "page", "offset", F.posexplode(jsonfn.elements("body")).alias("pos", "record"))
                .withColumn("ordinal", (F.col("offset") + F.col("pos") + 1).cast("bigint"))
                .withColumn("f", jsonfn.fields("record", SUMMARY_FIELDS))
                .select(*RUN_KEY, F.col("page").cast("int").alias("page"), F.col("pos").cast("int").alias("pos"),

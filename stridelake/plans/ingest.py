@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions import jsonfn
 from stridelake.functions.timefn import iso_instant
-from stridelake.operators.listing import RUN_KEY, ListingWalk, walk_listing, worklists
+from stridelake.operators.listing import RUN_KEY, ListingWalk, response_bodies, walk_listing, worklists
 from stridelake.session import work_dir
 from stridelake.sinks.landing import land_jsonl, land_keyed
 from stridelake.sources.tables import read_table
@@ -39,8 +39,8 @@ class Replay:
     walk: ListingWalk
     worklist: DataFrame     # run_id, account_id, id (distinct)
 
-    def answers(self, pattern: str) -> DataFrame:
-        return per_id_answers(self.log, pattern)
+    def answers(self, pattern: str, **facts: Column) -> DataFrame:
+        return per_id_answers(self.log, pattern, **facts)
 
 
 def replay(log: DataFrame) -> Replay:
@@ -48,36 +48,52 @@ def replay(log: DataFrame) -> Replay:
     return Replay(log=log, walk=walk, worklist=worklists(walk))
 
 
-def per_id_answers(log: DataFrame, pattern: str) -> DataFrame:
-    """Final answer per (run, account, id) of the per-id endpoint matching ``pattern``."""
+def per_id_answers(log: DataFrame, pattern: str, **facts: Column) -> DataFrame:
+    """Final answer per (run, account, id) of the per-id endpoint matching ``pattern``.
+
+    Returns status, response_id, ``ok`` (200 with a JSON-object body) and the
+    named ``facts``, all computed from the body before the aggregation so
+    that bodies never travel through it; ``with_bodies`` adds them back for
+    the rows that need them.
+    """
+    ok = F.coalesce((F.col("status") == 200) & jsonfn.is_object("body"), F.lit(False))
     rows = (log.where(F.col("endpoint").rlike(pattern))
-            .withColumn("id", F.regexp_extract("endpoint", pattern, 1).try_cast("bigint")))
+            .select(*RUN_KEY, F.regexp_extract("endpoint", pattern, 1).try_cast("bigint").alias("id"),
+                    "attempt", "requested_at", "response_id", "status", ok.alias("ok"),
+                    *[c.alias(n) for n, c in facts.items()]))
+    keep = ["status", "response_id", "ok", *facts]
     return (rows.groupBy(*RUN_KEY, "id")
-            .agg(F.max_by(F.struct("status", "body"),
-                          F.struct("attempt", "requested_at", "response_id")).alias("a"))
-            .select(*RUN_KEY, "id", "a.status", "a.body"))
+            .agg(F.max_by(F.struct(*keep), F.struct("attempt", "requested_at", "response_id")).alias("a"))
+            .select(*RUN_KEY, "id", *[F.col(f"a.{c}").alias(c) for c in keep]))
+
 
+def with_bodies(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the response body to rows carrying a response_id."""
+    return response_bodies(log, rows)
 
-def profile_answers(log: DataFrame) -> DataFrame:
-    """Final answer of each (run, account) profile request."""
-    return (log.where(F.col("endpoint") == PROFILE_ENDPOINT)
-            .groupBy(*RUN_KEY)
-            .agg(F.max_by(F.struct("status", "body"),
-                          F.struct("attempt", "requested_at", "response_id")).alias("a"))
-            .select(*RUN_KEY, "a.status", "a.body"))
 
+def profile_answers(log: DataFrame, **facts: Column) -> DataFrame:
+    """Final answer of each (run, account) profile request, with facts taken from its body."""
+    ok = F.coalesce((F.col("status") == 200) & jsonfn.is_object("body"), F.lit(False))
+    rows = (log.where(F.col("endpoint") == PROFILE_ENDPOINT)
+            .select(*RUN_KEY, "attempt", "requested_at", "response_id", "status", ok.alias("ok"),
+                    *[c.alias(n) for n, c in facts.items()]))
+    keep = ["status", "response_id", "ok", *facts]
+    return (rows.groupBy(*RUN_KEY)
+            .agg(F.max_by(F.struct(*keep), F.struct("attempt", "requested_at", "response_id")).alias("a"))
+            .select(*RUN_KEY, *[F.col(f"a.{c}").alias(c) for c in keep]))
 
-def _landed(status: str = "status", body: str = "body"):
-    return F.coalesce((F.col(status) == 200) & jsonfn.is_object(body), F.lit(False))
+
+def _landed():
+    return F.coalesce(F.col("ok"), F.lit(False))
 
 
 # --- profile ----------------------------------------------------------------
 
 def profile_fetch_of(log: DataFrame) -> DataFrame:
     """Outcome of every (run, account) profile request and the fields of landed profiles."""
-    prof = profile_answers(log).withColumn("f", jsonfn.fields("body", PROFILE_FIELDS))
-    landed = F.coalesce((F.col("status") == 200) & jsonfn.is_object("body") & F.col("f.id").isNotNull(),
-                        F.lit(False))
+    prof = profile_answers(log, f=jsonfn.fields("body", PROFILE_FIELDS))
+    landed = F.col("ok") & F.col("f.id").isNotNull()
     return prof.select(
         *RUN_KEY, "status", landed.alias("landed"),
         F.when(landed, F.col("f.id")).alias("athlete_id"),
@@ -85,13 +101,15 @@ def profile_fetch_of(log: DataFrame) -> DataFrame:
         F.when(landed, F.col("f.lastname")).alias("lastname"),
         F.when(landed, F.col("f.country")).alias("country"),
         F.when(landed, iso_instant(F.col("f.updated_at"))).alias("updated_at"),
-        "body")
+        "response_id")
 
 
 def profile_fetch(spark: SparkSession, root: str) -> DataFrame:
-    out = profile_fetch_of(read_table(spark, root, "api_responses")).cache()
-    land_jsonl(out.where("landed").select(*RUN_KEY, "body"), f"{work_dir(spark, 'profile_fetch')}/athlete")
-    return out.drop("body")
+    log = read_table(spark, root, "api_responses")
+    out = profile_fetch_of(log).cache()
+    land_jsonl(with_bodies(log, out.where("landed")).select(*RUN_KEY, "body"),
+               f"{work_dir(spark, 'profile_fetch')}/athlete")
+    return out.drop("response_id")
 
 
 # --- listing ------------------------------------------------------------------
@@ -157,45 +175,46 @@ def duplicate_listing_records(spark: SparkSession, root: str) -> DataFrame:
 def activity_detail_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Detail request outcome of every distinct listed id, with fields of landed documents."""
     rp = rp or replay(log)
-    answers = rp.answers(DETAIL_PATTERN)
+    answers = rp.answers(DETAIL_PATTERN, d=jsonfn.fields("body", "sport_type string, distance double"))
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
-    f = jsonfn.fields("body", "sport_type string, distance double")
     return out.select(*RUN_KEY, "id", "status", landed.alias("landed"),
                       F.format_string("%d_activity.json", "id").alias("target_file"),
-                      F.when(landed, f["sport_type"]).alias("sport_type"),
-                      F.when(landed, f["distance"]).alias("distance"),
-                      "body")
+                      F.when(landed, F.col("d.sport_type")).alias("sport_type"),
+                      F.when(landed, F.col("d.distance")).alias("distance"),
+                      "response_id")
 
 
 def activity_detail_fetch(spark: SparkSession, root: str) -> DataFrame:
-    out = activity_detail_fetch_of(read_table(spark, root, "api_responses")).cache()
-    land_keyed(out.where("landed").withColumn("relative_path", F.format_string("%d/activity/%s", "account_id",
-                                                                               "target_file")),
-               work_dir(spark, "activity_detail_fetch"), "relative_path", "body")
-    return out.drop("body")
+    log = read_table(spark, root, "api_responses")
+    out = activity_detail_fetch_of(log).cache()
+    landed = with_bodies(log, out.where("landed")).withColumn(
+        "relative_path", F.format_string("%d/activity/%s", "account_id", "target_file"))
+    land_keyed(landed, work_dir(spark, "activity_detail_fetch"), "relative_path", "body")
+    return out.drop("response_id")
 
 
 def activity_stream_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Series request outcome of every distinct listed id: channels and sample count when landed."""
     rp = rp or replay(log)
-    answers = rp.answers(SERIES_PATTERN)
+    n_time = jsonfn.array_length(F.get_json_object("body", "$.time.data")).cast("bigint")
+    answers = rp.answers(SERIES_PATTERN, channels=F.array_sort(F.json_object_keys("body")), n_time=n_time)
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
-    n_time = jsonfn.array_length(F.get_json_object("body", "$.time.data")).cast("bigint")
     return out.select(*RUN_KEY, "id", "status", landed.alias("landed"),
                       F.format_string("%d_streams.json", "id").alias("target_file"),
-                      F.when(landed, F.array_sort(F.json_object_keys("body"))).alias("channels"),
-                      F.when(landed, n_time).alias("n_samples"),
-                      "body")
+                      F.when(landed, F.col("channels")).alias("channels"),
+                      F.when(landed, F.col("n_time")).alias("n_samples"),
+                      "response_id")
 
 
 def activity_stream_fetch(spark: SparkSession, root: str) -> DataFrame:
-    out = activity_stream_fetch_of(read_table(spark, root, "api_responses")).cache()
-    land_keyed(out.where("landed").withColumn("relative_path", F.format_string("%d/streams/%s", "account_id",
-                                                                               "target_file")),
-               work_dir(spark, "activity_stream_fetch"), "relative_path", "body")
-    return out.drop("body")
+    log = read_table(spark, root, "api_responses")
+    out = activity_stream_fetch_of(log).cache()
+    landed = with_bodies(log, out.where("landed")).withColumn(
+        "relative_path", F.format_string("%d/streams/%s", "account_id", "target_file"))
+    land_keyed(landed, work_dir(spark, "activity_stream_fetch"), "relative_path", "body")
+    return out.drop("response_id")
 
 
 # --- whole run ------------------------------------------------------------------
@@ -206,7 +225,7 @@ INGEST_DATASETS = ["athlete", "activities", "ids", "activity", "streams"]
 def account_ingest_run_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Landed document counts per run, account and dataset of a whole download."""
     rp = rp or replay(log)
-    prof = profile_answers(rp.log).select(*RUN_KEY, _landed().alias("ok"))
+    prof = profile_answers(rp.log).select(*RUN_KEY, "ok")
     recs = rp.walk.records.groupBy(*RUN_KEY).agg(F.count("*").alias("n_records"))
     det = (rp.worklist.join(rp.answers(DETAIL_PATTERN), [*RUN_KEY, "id"])
            .where(_landed()).groupBy(*RUN_KEY).agg(F.count("*").alias("n_activity")))
@@ -238,17 +257,17 @@ def account_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     log.write.parquet(f"{base}/responses")
     log = spark.read.parquet(f"{base}/responses")
     rp = replay(log)
-    profiles = profile_fetch_of(log).where("landed")
+    profiles = profile_answers(log).where("ok")
     ok_accounts = profiles.select(*RUN_KEY)
-    land_jsonl(profiles.select(*RUN_KEY, "body"), f"{base}/athlete")
+    land_jsonl(with_bodies(log, profiles).select(*RUN_KEY, "body"), f"{base}/athlete")
     records = rp.walk.records.join(ok_accounts, RUN_KEY, "left_semi")
     land_jsonl(records.select(*RUN_KEY, "ordinal", "record"), f"{base}/activities", order=[*RUN_KEY, "ordinal"])
     land_jsonl(records.where(F.col("id").isNotNull()).select(*RUN_KEY, "ordinal", "id"), f"{base}/ids",
                order=[*RUN_KEY, "ordinal"])
     for name, fetched in (("activity", activity_detail_fetch_of(log, rp)),
                           ("streams", activity_stream_fetch_of(log, rp))):
-        land_jsonl(fetched.where("landed").join(ok_accounts, RUN_KEY, "left_semi").select(*RUN_KEY, "id", "body"),
-                   f"{base}/{name}")
+        landed = fetched.where("landed").join(ok_accounts, RUN_KEY, "left_semi")
+        land_jsonl(with_bodies(log, landed).select(*RUN_KEY, "id", "body"), f"{base}/{name}")
     return landed_counts(spark, base, profile_answers(log).select(*RUN_KEY))
 
 
@@ -297,7 +316,7 @@ def ingest_resume_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
         s = F.col("status")
         reason = (F.when(s.isNull(), "never_requested").when(s == 429, "throttled")
                   .when(s.between(500, 599), "server_error")
-                  .when((s == 200) & ~jsonfn.is_object("body"), "bad_body"))
+                  .when((s == 200) & ~F.col("ok"), "bad_body"))
         parts.append(rp.worklist.join(rp.answers(pattern), [*RUN_KEY, "id"], "left")
                      .select(*RUN_KEY, "id", F.lit(dataset).alias("dataset"), reason.alias("reason")))
     return parts[0].unionByName(parts[1]).where(F.col("reason").isNotNull())
@@ -332,7 +351,7 @@ def summary_detail_reconcile_of(log: DataFrame, rp: Replay | None = None) -> Dat
     summary = (rp.walk.records.where(F.col("id").isNotNull())
                .groupBy(*RUN_KEY, "id")
                .agg(F.min_by(F.struct("sport_type", "distance"), "ordinal").alias("s")))
-    det = rp.answers(DETAIL_PATTERN).withColumn("d", jsonfn.fields("body", DETAIL_FIELDS))
+    det = rp.answers(DETAIL_PATTERN, d=jsonfn.fields("body", DETAIL_FIELDS))
     both = summary.join(det, [*RUN_KEY, "id"], "left")
     differs = ~(F.col("s.sport_type").eqNullSafe(F.col("d.sport_type"))
                 & F.col("s.distance").eqNullSafe(F.col("d.distance")))
