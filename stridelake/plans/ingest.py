@@ -422,3 +422,84 @@ def quota_budget_plan_of(log: DataFrame) -> DataFrame:
 
 def quota_budget_plan(spark: SparkSession, root: str) -> DataFrame:
     return quota_budget_plan_of(read_table(spark, root, "api_responses"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+# The listing walk as a recursive query: page 1, then page p + 1 while page p was a
+# non-empty JSON array answered with 200.  The last page reached is the ending page.
+
+LISTING_WALK_SQL = """
+WITH RECURSIVE lp AS (
+  SELECT run_id, account_id, TRY_CAST(params['page'] AS INTEGER) AS page,
+         TRY_CAST(params['per_page'] AS INTEGER) AS per_page, status, body, attempt, requested_at, response_id
+  FROM api_responses WHERE endpoint = '/athlete/activities'),
+pg AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS BIGINT) END AS n
+  FROM lp WHERE page IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, account_id, page
+                             ORDER BY attempt DESC, requested_at DESC, response_id DESC) = 1),
+accts AS (SELECT DISTINCT run_id, account_id FROM lp),
+walk(run_id, account_id, page) AS (
+  SELECT run_id, account_id, 1 FROM accts
+  UNION ALL
+  SELECT w.run_id, w.account_id, w.page + 1 FROM walk w
+  JOIN pg ON pg.run_id = w.run_id AND pg.account_id = w.account_id AND pg.page = w.page
+  WHERE pg.status = 200 AND pg.n > 0),
+ends AS (SELECT run_id, account_id, max(page) AS end_page FROM walk GROUP BY ALL),
+used AS (SELECT pg.* FROM pg JOIN ends e USING (run_id, account_id) WHERE pg.page >= 1 AND pg.page < e.end_page),
+recs AS (
+  SELECT u.run_id, u.account_id, u.page, CAST(r.i - 1 AS INTEGER) AS pos, json_extract(u.body, '$[' || (r.i - 1) || ']') AS rec
+  FROM used u, LATERAL (SELECT unnest(range(1, u.n + 1)) AS i) r),
+records AS (
+  SELECT run_id, account_id, page, pos,
+         row_number() OVER (PARTITION BY run_id, account_id ORDER BY page, pos) AS ordinal,
+         CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) END AS id,
+         json_extract_string(rec, '$.sport_type') AS sport_type, json_extract_string(rec, '$.start_date') AS start_date
+  FROM recs)
+"""
+
+ACTIVITY_LISTING_FETCH_SQL = LISTING_WALK_SQL + """
+SELECT e.run_id, e.account_id, CAST(e.end_page - 1 AS BIGINT) AS n_pages,
+       CAST(coalesce((SELECT sum(n) FROM used u WHERE u.run_id = e.run_id AND u.account_id = e.account_id), 0) AS BIGINT)
+         AS n_records,
+       coalesce((SELECT bool_or(status = 200 AND n = 0) FROM pg WHERE pg.run_id = e.run_id
+                 AND pg.account_id = e.account_id AND pg.page = e.end_page), false) AS complete,
+       (SELECT max(per_page) FROM pg WHERE pg.run_id = e.run_id AND pg.account_id = e.account_id AND pg.page = 1)
+         AS per_page
+FROM ends e
+"""
+
+LISTING_RECORDS_SQL = LISTING_WALK_SQL + """
+SELECT run_id, account_id, page, pos, CAST(ordinal AS BIGINT) AS ordinal, id, sport_type, start_date FROM records
+"""
+
+ACTIVITY_WORKLIST_SQL = LISTING_WALK_SQL + """
+SELECT run_id, account_id, CAST(ordinal AS BIGINT) AS ordinal, id FROM records WHERE id IS NOT NULL
+"""
+
+INGEST_COUNTS_SQL = LISTING_WALK_SQL + """
+SELECT e.account_id, e.run_id, CAST(count(r.pos) AS BIGINT) AS n_records, CAST(count(DISTINCT r.id) AS BIGINT) AS n_ids
+FROM ends e LEFT JOIN records r USING (run_id, account_id) GROUP BY e.account_id, e.run_id
+UNION ALL
+SELECT athlete_id, NULL, 0, 0 FROM (SELECT DISTINCT athlete_id FROM athletes)
+WHERE athlete_id NOT IN (SELECT account_id FROM accts)
+"""
+
+PROFILE_FETCH_SQL = r"""
+WITH fin AS (
+  SELECT * FROM api_responses WHERE endpoint = '/athlete'
+  QUALIFY row_number() OVER (PARTITION BY run_id, account_id ORDER BY attempt DESC, requested_at DESC, response_id DESC) = 1),
+v AS (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM fin),
+p AS (
+  SELECT *, coalesce(status = 200 AND json_type(body) = 'OBJECT'
+                     AND json_type(body, '$.id') IN ('BIGINT', 'UBIGINT'), false) AS landed FROM v)
+SELECT run_id, account_id, status, landed,
+       CASE WHEN landed THEN TRY_CAST(json_extract_string(body, '$.id') AS BIGINT) END AS athlete_id,
+       CASE WHEN landed THEN json_extract_string(body, '$.firstname') END AS firstname,
+       CASE WHEN landed THEN json_extract_string(body, '$.lastname') END AS lastname,
+       CASE WHEN landed THEN json_extract_string(body, '$.country') END AS country,
+       CASE WHEN landed AND regexp_full_match(json_extract_string(body, '$.updated_at'),
+            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})')
+            THEN timezone('UTC', TRY_CAST(json_extract_string(body, '$.updated_at') AS TIMESTAMPTZ)) END AS updated_at
+FROM p
+"""
