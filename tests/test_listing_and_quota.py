@@ -92,3 +92,31 @@ def test_quota_remaining_keeps_negative(spark):
     log = _quota_log(spark, [("100,1000", "120,-5", 200)])
     r = api_log.quota_remaining_of(log).collect()[0]
     assert (r.remaining_15min, r.remaining_day) == (-20, 1005)
+
+
+def test_request_sessions_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, i = [], 0
+    for account in (1, 2):
+        t = T0
+        for _ in range(120):
+            t = t + timedelta(seconds=rnd.choice([0, 1, 30, 299, 300, 301, 900, 86400]))
+            i += 1
+            rows.append((i, 1, account, "/athlete", None, 1, t, rnd.choice([200, 429]), {}, "{}"))
+    rows.append(rows[5])
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = sorted(tuple(r) for r in api_log.request_sessions_of(log).collect())
+    want = []
+    for account in (1, 2):
+        seen = sorted({r[0]: r for r in rows if r[2] == account}.values(), key=lambda r: (r[6], r[0]))
+        current = []
+        for r in seen:
+            if current and (r[6] - current[-1][6]).total_seconds() > 300:
+                want.append(current)
+                current = []
+            current.append(r)
+        want.append(current)
+    want = sorted((1, s[0][2], s[0][6], s[-1][6], len(s), sum(1 for r in s if r[7] == 429)) for s in want)
+    assert got == want
