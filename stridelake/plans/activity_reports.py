@@ -345,9 +345,14 @@ OVERLAP_BUCKET_S = 86400
 def overlapping_activities_of(activities: DataFrame, bucket_s: int = OVERLAP_BUCKET_S) -> DataFrame:
     """Pairs of one athlete's activities whose [start, start + elapsed) spans overlap.
 
-    Interval join without comparing every pair of an athlete: each span is
-    listed once per time bucket it touches, each start once in its own
-    bucket, and a pair is emitted only in the bucket of its later start.
+    Interval join without comparing every pair of an athlete.  Buckets come
+    in levels (``bucket_s`` times 2^level); each span is placed at the
+    smallest level where it touches at most two buckets, and every start is
+    listed once per level in use.  A pair is emitted only from the span
+    listing of the activity that started first and the start listing of the
+    other, in the bucket holding the later start, so each overlapping pair
+    appears exactly once and rows grow with the number of activities and
+    levels, never with span lengths.
     """
     cv = current_versions(activities, ["athlete_id", "start_date", "elapsed_time"])
     spans = (cv.withColumn("st", iso_instant("start_date"))
@@ -355,13 +360,19 @@ def overlapping_activities_of(activities: DataFrame, bucket_s: int = OVERLAP_BUC
              .select("id", "athlete_id", F.unix_micros("st").alias("s"),
                      (F.unix_micros("st") + F.col("elapsed_time") * 1_000_000).alias("e")))
     b = bucket_s * 1_000_000
-    first = F.floor(F.col("s") / b)
-    covered = spans.withColumn("bucket", F.explode(F.sequence(first, F.greatest(first, F.floor((F.col("e") - 1) / b)))))
-    starts = spans.withColumn("bucket", F.floor(F.col("s") / b))
+    length = F.greatest(F.col("e") - F.col("s"), F.lit(1))
+    spans = spans.withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(length / F.lit(float(b))))).cast("int"))
+    levels = sorted(r[0] for r in spans.select("level").distinct().collect())
+    size = F.lit(b) * F.pow(F.lit(2), F.col("level")).cast("bigint")
+    first = F.floor(F.col("s") / size)
+    covered = spans.withColumn("bucket", F.explode(F.sequence(first, F.greatest(first, F.floor((F.col("e") - 1) / size)))))
+    starts = (spans.drop("level").withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels] or [F.lit(0)])))
+              .withColumn("bucket", F.floor(F.col("s") / size)))
     a, o = covered.alias("a"), starts.alias("o")
     later_start = (F.col("o.s") > F.col("a.s")) | ((F.col("o.s") == F.col("a.s")) & (F.col("o.id") > F.col("a.id")))
-    pairs = (a.join(o, (F.col("a.athlete_id") == F.col("o.athlete_id")) & (F.col("a.bucket") == F.col("o.bucket"))
-                    & (F.col("a.id") != F.col("o.id")) & later_start & (F.col("o.s") < F.least("a.e", "o.e")))
+    on = ((F.col("a.athlete_id") == F.col("o.athlete_id")) & (F.col("a.level") == F.col("o.level"))
+          & (F.col("a.bucket") == F.col("o.bucket")))
+    pairs = (a.join(o, on).where((F.col("a.id") != F.col("o.id")) & later_start & (F.col("o.s") < F.least("a.e", "o.e")))
              .select(F.col("a.athlete_id").alias("athlete_id"),
                      F.least("a.id", "o.id").alias("id_a"), F.greatest("a.id", "o.id").alias("id_b"),
                      F.floor((F.least("a.e", "o.e") - F.col("o.s")) / 1_000_000).cast("bigint").alias("overlap_s")))

@@ -112,3 +112,26 @@ def test_hourly_loads_count_documents_and_first_loads(spark, scratch_dir):
     got = {r.hour_start: (r.n_docs, r.n_new_ids) for r in table.current(spark).collect()
            if r.n_docs or r.n_new_ids}
     assert got == {T0: (5, 5), T0 + timedelta(hours=1): (1, 1), T0 + timedelta(hours=2): (1, 0)}
+
+
+def test_overlaps_with_long_spans_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1, 160):
+        start = T0 + timedelta(seconds=rnd.randint(0, 40 * 86400))
+        elapsed = rnd.choice([0, 60, 3600, 7200, 90000, 10 * 86400, 400 * 86400])
+        rows.append((i, rnd.choice([1, 2]), "x", "Run", False, start.strftime("%Y-%m-%dT%H:%M:%SZ"), elapsed, T0))
+    df = spark.createDataFrame(rows, ACT_SCHEMA)
+    got = sorted(tuple(r) for r in ar.overlapping_activities_of(df).collect())
+    want = []
+    for x in rows:
+        for y in rows:
+            if x[0] < y[0] and x[1] == y[1]:
+                sx = datetime.strptime(x[5], "%Y-%m-%dT%H:%M:%SZ")
+                sy = datetime.strptime(y[5], "%Y-%m-%dT%H:%M:%SZ")
+                ov = (min(sx + timedelta(seconds=x[6]), sy + timedelta(seconds=y[6])) - max(sx, sy)).total_seconds()
+                if ov > 0:
+                    want.append((x[1], x[0], y[0], int(ov)))
+    assert got == sorted(want)
