@@ -6,8 +6,9 @@ centre table stays small whatever the data), picks the nearest centre, and
 moves centres with a grouped mean that combines partially before the
 shuffle; a very active athlete therefore never lands in one task.  Athletes
 converge independently (a converged athlete keeps its assignment, hence its
-centres), so rounds continue until no assignment changes anywhere.  Every
-round's state is checkpointed to cut lineage.
+centres), so rounds continue until no assignment changes anywhere.  The
+centres are checkpointed every round, so an assignment is always a short
+plan over the checkpointed points and centres.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def start_point_clusters_of(activities: DataFrame, k: int = K, min_points: int =
     centres = initial_centres(points, k).checkpoint()
     previous = None
     for _ in range(MAX_ROUNDS):
-        assigned = assign(points, centres).checkpoint()
+        assigned = assign(points, centres)
         centres = move(assigned, centres).checkpoint()
         if previous is not None:
             changed = (assigned.alias("a").join(previous.alias("p"), ["athlete_id", "id"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridelake.operators.series import CHANNEL_TYPES, positions
-from stridelake.plans.bronze import STREAM_SCHEMA, with_series_id
+from stridelake.plans.bronze import series_rows
 from stridelake.plans.silver import merge_activity_versions
 from stridelake.session import work_dir
 from stridelake.sources.tables import table_path
@@ -167,15 +167,10 @@ def series_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def start_incremental_series_load(spark: SparkSession, landing_root: str, folder: str, max_files: int = 1000):
     """Append newly landed series files to the bronze stream table (file sink, exactly once)."""
-    prefix = landing_root.rstrip("/") + "/"
-    docs = (spark.readStream.schema(STREAM_SCHEMA).option("multiLine", "true")
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-            .option("maxFilesPerTrigger", max_files).json(landing_root)
-            .withColumn("_source", F.try_url_decode(F.regexp_replace(F.col("_metadata.file_path"), "^file:", ""))))
-    rows = (with_series_id(docs)
-            .select(F.substring("_source", len(prefix) + 1, 1 << 30).alias("file_path"), "id",
-                    F.size("time.data").cast("bigint").alias("n_time"),
-                    *[F.col(f"`{c}`") for c in CHANNEL_TYPES]))
+    texts = (spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files)
+             .text(landing_root, wholetext=True, pathGlobFilter="*.json")
+             .select(F.col("_metadata.file_path").alias("_source"), "value"))
+    rows = series_rows(texts, landing_root).drop("channels")
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/table"))
 
