@@ -458,3 +458,45 @@ SELECT athlete_id, local_date, day_s,
        CASE WHEN load_28d <> 0 THEN load_7d / (load_28d / 4.0) END AS acwr
 FROM days
 """
+
+LOCAL_DATE_SQL = "try_strptime(substr(start_date_local, 1, 10), '%Y-%m-%d')::DATE"
+
+WEEKLY_VOLUME_SQL = f"""
+SELECT a.athlete_id, CAST(date_trunc('week', {LOCAL_DATE_SQL}) AS DATE) AS week_start,
+       coalesce(s.category, 'Unknown') AS category, count(*) AS n_activities, sum(a.distance) AS distance_m,
+       CAST(sum(a.moving_time) AS BIGINT) AS moving_s
+FROM {CURRENT_VERSIONS_SQL} a LEFT JOIN sport_types s ON a.sport_type = s.sport_type
+WHERE a.athlete_id IS NOT NULL AND {LOCAL_DATE_SQL} IS NOT NULL GROUP BY ALL
+"""
+
+YEAR_IN_REVIEW_SQL = f"""
+WITH b AS (SELECT *, {START_TS_SQL} AS ts FROM {CURRENT_VERSIONS_SQL}),
+c AS (SELECT *, CAST(year(ts) AS INTEGER) AS year FROM b WHERE athlete_id IS NOT NULL AND ts IS NOT NULL),
+sports AS (SELECT athlete_id, year, sport_type, count(*) AS n FROM c WHERE sport_type IS NOT NULL GROUP BY ALL),
+top AS (SELECT athlete_id, year, sport_type AS top_sport FROM sports
+        QUALIFY row_number() OVER (PARTITION BY athlete_id, year ORDER BY n DESC, sport_type) = 1),
+longest AS (SELECT athlete_id, year, id AS longest_id FROM c WHERE distance IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY athlete_id, year ORDER BY distance DESC, id) = 1),
+tot AS (SELECT athlete_id, year, count(*) AS n_activities, sum(distance) AS distance_m,
+               CAST(sum(moving_time) AS BIGINT) AS moving_s FROM c GROUP BY ALL)
+SELECT tot.athlete_id, tot.year, n_activities, distance_m, moving_s, top_sport, longest_id
+FROM tot LEFT JOIN top USING (athlete_id, year) LEFT JOIN longest USING (athlete_id, year)
+"""
+
+ACTIVITY_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT athlete_id, {LOCAL_DATE_SQL} AS day FROM {CURRENT_VERSIONS_SQL}
+           WHERE athlete_id IS NOT NULL AND {LOCAL_DATE_SQL} IS NOT NULL),
+g AS (SELECT athlete_id, day, day - CAST(row_number() OVER (PARTITION BY athlete_id ORDER BY day) AS INTEGER) AS grp FROM d),
+s AS (SELECT athlete_id, min(day) AS streak_start, max(day) AS streak_end, count(*) AS n FROM g GROUP BY athlete_id, grp)
+SELECT athlete_id, CAST(n AS INTEGER) AS streak_days, streak_start, streak_end FROM s
+QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY n DESC, streak_start) = 1
+"""
+
+OVERLAPPING_ACTIVITIES_SQL = f"""
+WITH s AS (SELECT id, athlete_id, {START_TS_SQL} AS st, {START_TS_SQL} + to_seconds(elapsed_time) AS en
+           FROM {CURRENT_VERSIONS_SQL} WHERE athlete_id IS NOT NULL AND elapsed_time IS NOT NULL)
+SELECT a.athlete_id, a.id AS id_a, b.id AS id_b,
+       CAST(floor(epoch_us(least(a.en, b.en) - greatest(a.st, b.st)) / 1000000) AS BIGINT) AS overlap_s
+FROM s a JOIN s b ON a.athlete_id = b.athlete_id AND a.id < b.id
+WHERE a.st IS NOT NULL AND b.st IS NOT NULL AND greatest(a.st, b.st) < least(a.en, b.en)
+"""

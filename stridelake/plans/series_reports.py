@@ -446,3 +446,69 @@ SELECT file_path, CAST(len(heartrate.data) AS BIGINT) AS n,
             lambda s: length(s))), 0) AS BIGINT) AS longest_zero_run
 FROM activity_streams WHERE heartrate IS NOT NULL AND len(heartrate.data) > 0
 """
+
+STREAM_GAP_REPORT_SQL = """
+SELECT file_path, CAST(k AS BIGINT) AS pos, t[k + 1] - t[k] AS gap_s
+FROM (SELECT file_path, "time".data AS t FROM activity_streams WHERE "time" IS NOT NULL) s,
+     LATERAL (SELECT unnest(range(1, len(s.t))) AS k) r
+WHERE t[k + 1] - t[k] > 60
+"""
+
+MOVING_TIME_FROM_STREAM_SQL = """
+SELECT file_path, t[len(t)] - t[1] AS elapsed_s,
+       CAST(coalesce(list_sum(list_transform(range(1, least(len(t), len(m))),
+            lambda k: CASE WHEN m[k + 1] THEN coalesce(t[k + 1] - t[k], 0) ELSE 0 END)), 0) AS BIGINT) AS moving_s,
+       elapsed_s - moving_s AS stopped_s
+FROM (SELECT file_path, "time".data AS t, moving.data AS m FROM activity_streams
+      WHERE "time" IS NOT NULL AND moving IS NOT NULL AND len("time".data) > 0)
+"""
+
+ELEVATION_FROM_STREAM_SQL = """
+SELECT file_path,
+       coalesce(list_sum(list_transform(range(1, len(a)), lambda k: greatest(a[k + 1] - a[k], 0))), 0) AS gain_m,
+       coalesce(list_sum(list_transform(range(1, len(a)), lambda k: greatest(a[k] - a[k + 1], 0))), 0) AS loss_m,
+       list_min(a) AS min_alt, list_max(a) AS max_alt
+FROM (SELECT file_path, list_filter(altitude.data, lambda x: x IS NOT NULL) AS a FROM activity_streams
+      WHERE altitude IS NOT NULL)
+WHERE len(a) > 0
+"""
+
+ACTIVITY_BOUNDING_BOX_SQL = """
+SELECT file_path, list_min(list_transform(p, lambda x: x[1])) AS min_lat, list_max(list_transform(p, lambda x: x[1])) AS max_lat,
+       list_min(list_transform(p, lambda x: x[2])) AS min_lng, list_max(list_transform(p, lambda x: x[2])) AS max_lng,
+       p[1][1] AS start_lat, p[1][2] AS start_lng, p[len(p)][1] AS end_lat, p[len(p)][2] AS end_lng
+FROM (SELECT file_path, list_filter(latlng.data, lambda x: x IS NOT NULL AND len(x) = 2 AND x[1] IS NOT NULL
+                                                   AND x[2] IS NOT NULL) AS p
+      FROM activity_streams WHERE latlng IS NOT NULL)
+WHERE len(p) > 0
+"""
+
+STREAM_CHANNEL_LENGTHS_SQL = """
+SELECT file_path, n_time,
+       list_sort(list_filter([
+         CASE WHEN altitude IS NOT NULL AND len(altitude.data) IS DISTINCT FROM n_time THEN 'altitude' END,
+         CASE WHEN cadence IS NOT NULL AND len(cadence.data) IS DISTINCT FROM n_time THEN 'cadence' END,
+         CASE WHEN distance IS NOT NULL AND len(distance.data) IS DISTINCT FROM n_time THEN 'distance' END,
+         CASE WHEN grade_smooth IS NOT NULL AND len(grade_smooth.data) IS DISTINCT FROM n_time THEN 'grade_smooth' END,
+         CASE WHEN heartrate IS NOT NULL AND len(heartrate.data) IS DISTINCT FROM n_time THEN 'heartrate' END,
+         CASE WHEN latlng IS NOT NULL AND len(latlng.data) IS DISTINCT FROM n_time THEN 'latlng' END,
+         CASE WHEN moving IS NOT NULL AND len(moving.data) IS DISTINCT FROM n_time THEN 'moving' END,
+         CASE WHEN velocity_smooth IS NOT NULL AND len(velocity_smooth.data) IS DISTINCT FROM n_time
+              THEN 'velocity_smooth' END], lambda x: x IS NOT NULL)) AS mismatched,
+       n_time IS NOT NULL AND len(mismatched) = 0 AS valid
+FROM (SELECT *, CAST(CASE WHEN "time" IS NOT NULL THEN len("time".data) END AS BIGINT) AS n_time FROM activity_streams)
+"""
+
+GPS_SPIKE_SAMPLES_SQL = """
+SELECT file_path, CAST(k AS BIGINT) AS pos, jump_m, dt FROM (
+  SELECT file_path, k, t[k + 1] - t[k] AS dt,
+         2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians(p[k + 1][1] - p[k][1]) / 2), 2)
+           + cos(radians(p[k][1])) * cos(radians(p[k + 1][1])) * pow(sin(radians(p[k + 1][2] - p[k][2]) / 2), 2))))
+           AS jump_m
+  FROM (SELECT file_path, latlng.data AS p, "time".data AS t FROM activity_streams
+        WHERE latlng IS NOT NULL AND "time" IS NOT NULL) s,
+       LATERAL (SELECT unnest(range(1, least(len(s.p), len(s.t)))) AS k) r
+  WHERE p[k] IS NOT NULL AND len(p[k]) = 2 AND p[k][1] IS NOT NULL AND p[k][2] IS NOT NULL
+    AND p[k + 1] IS NOT NULL AND len(p[k + 1]) = 2 AND p[k + 1][1] IS NOT NULL AND p[k + 1][2] IS NOT NULL)
+WHERE jump_m > 500 AND (dt <= 0 OR jump_m / dt > 60)
+"""

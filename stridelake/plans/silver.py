@@ -209,3 +209,13 @@ SELECT id, 'streams', athlete_id, '/activities/' || id || '/streams',
        'time,distance,latlng,altitude,heartrate,cadence,moving,velocity_smooth,grade_smooth', 'true',
        athlete_id || '/streams/' || id || '_streams.json' FROM owners
 """
+
+ATHLETE_ACTIVITY_SAMPLE_COUNTS_SQL = """
+WITH cv AS (SELECT * FROM activities WHERE id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+s AS (SELECT TRY_CAST(NULLIF(regexp_extract(file_path, '([0-9]+)_streams\\.json$', 1), '') AS BIGINT) AS id,
+             coalesce(len("time".data), 0) AS n FROM activity_streams)
+SELECT cv.athlete_id, count(DISTINCT cv.id) AS n_activities, count(s.id) AS n_series,
+       CAST(coalesce(sum(s.n), 0) AS BIGINT) AS n_samples
+FROM cv LEFT JOIN s ON s.id = cv.id WHERE cv.athlete_id IS NOT NULL GROUP BY cv.athlete_id
+"""
