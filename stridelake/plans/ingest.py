@@ -363,26 +363,51 @@ def summary_detail_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return summary_detail_reconcile_of(read_table(spark, root, "api_responses"))
 
 
-def athlete_profile_history_of(log: DataFrame) -> DataFrame:
-    """Validity history (valid_from, valid_to, is_current) of each account's profile versions."""
-    from pyspark.sql import Window
-
+def profile_versions(log: DataFrame) -> DataFrame:
+    """Profile versions seen in the log: (account_id, updated_at) with first sighting and its city, weight."""
     answers = (log.where((F.col("endpoint") == PROFILE_ENDPOINT) & (F.col("status") == 200))
-               .dropDuplicates(["response_id"])
                .withColumn("f", jsonfn.fields("body", "id bigint, updated_at string, city string, weight double"))
-               .where(jsonfn.is_object("body") & F.col("f.id").isNotNull() & F.col("f.updated_at").isNotNull()))
-    versions = (answers.groupBy("account_id", F.col("f.updated_at").alias("updated_at"))
-                .agg(F.min("requested_at").alias("valid_from"),
-                     F.min_by(F.struct(F.col("f.city").alias("city"), F.col("f.weight").alias("weight")),
-                              F.struct("requested_at", "response_id")).alias("first")))
-    w = Window.partitionBy("account_id").orderBy("valid_from", "updated_at")
-    return (versions.withColumn("valid_to", F.lead("valid_from").over(w))
-            .select("account_id", "updated_at", "valid_from", "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), "first.city", "first.weight"))
+               .where(jsonfn.is_object("body") & F.col("f.id").isNotNull() & F.col("f.updated_at").isNotNull())
+               .select("account_id", F.col("f.updated_at").alias("updated_at"), "requested_at", "response_id",
+                       F.col("f.city").alias("city"), F.col("f.weight").alias("weight")))
+    return merge_profile_versions(None, answers)
+
+
+def merge_profile_versions(history: DataFrame | None, sightings: DataFrame) -> DataFrame:
+    """Merge sightings (account_id, updated_at, requested_at, response_id, city, weight) into versions.
+
+    A version keeps its earliest sighting; merging the same sightings again,
+    or in any order, gives the same versions (logged copies included).
+    """
+    rows = sightings if history is None else history.select(*sightings.columns).unionByName(sightings)
+    first = F.min_by(F.struct("requested_at", "response_id", "city", "weight"),
+                     F.struct("requested_at", "response_id")).alias("s")
+    return (rows.groupBy("account_id", "updated_at").agg(first)
+            .select("account_id", "updated_at", "s.requested_at", "s.response_id", "s.city", "s.weight"))
+
+
+def profile_history(versions: DataFrame) -> DataFrame:
+    """Validity intervals of profile versions: valid_from, valid_to (next version's start), is_current."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("account_id").orderBy("requested_at", "updated_at")
+    return (versions.withColumn("valid_to", F.lead("requested_at").over(w))
+            .select("account_id", "updated_at", F.col("requested_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), "city", "weight"))
+
+
+def athlete_profile_history_of(log: DataFrame) -> DataFrame:
+    """Validity history (valid_from, valid_to, is_current) of each account's profile versions."""
+    return profile_history(profile_versions(log))
 
 
 def athlete_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    return athlete_profile_history_of(read_table(spark, root, "api_responses"))
+    """Merge the profile versions of the log into the history table and return its validity view."""
+    from stridelake.sinks.tables import publish_table
+
+    versions = publish_table(profile_versions(read_table(spark, root, "api_responses")),
+                             work_dir(spark, "silver"), "athlete_profile_versions")
+    return profile_history(versions)
 
 
 # --- quota-capped dispatch ----------------------------------------------------------
@@ -503,3 +528,19 @@ SELECT run_id, account_id, status, landed,
             THEN timezone('UTC', TRY_CAST(json_extract_string(body, '$.updated_at') AS TIMESTAMPTZ)) END AS updated_at
 FROM p
 """
+
+ATHLETE_PROFILE_HISTORY_SQL = """
+WITH a AS (
+  SELECT account_id, requested_at, response_id, json_extract_string(b, '$.updated_at') AS updated_at,
+         json_extract_string(b, '$.city') AS city,
+         CASE WHEN json_type(b, '$.weight') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(b, '$.weight') AS DOUBLE) END
+           AS weight
+  FROM (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b
+        FROM api_responses WHERE endpoint = '/athlete' AND status = 200)
+  WHERE json_type(b, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(b, '$.updated_at') = 'VARCHAR'),
+v AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY account_id, updated_at ORDER BY requested_at, response_id) = 1)
+SELECT account_id, updated_at, timezone('UTC', requested_at) AS valid_from,
+       timezone('UTC', lead(requested_at) OVER (PARTITION BY account_id ORDER BY requested_at, updated_at)) AS valid_to,
+       valid_to IS NULL AS is_current, city, weight
+FROM v
+"""

@@ -72,8 +72,16 @@ def stream_channel_lengths_of(streams: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("n_time").isNotNull() & (F.size("mismatched") == 0)))
 
 
+def valid_series(streams: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Series files whose channels all match the time channel's length (for sample-level tables)."""
+    return streams.join(lengths.where("valid").select("file_path"), "file_path", "left_semi")
+
+
 def stream_channel_lengths(spark: SparkSession, root: str) -> DataFrame:
-    return stream_channel_lengths_of(_streams(spark, root))
+    """Validate channel lengths and write the invalid files to a quarantine table."""
+    out = stream_channel_lengths_of(_streams(spark, root)).cache()
+    publish_table(out.where(~F.col("valid")), work_dir(spark, "quarantine"), "series_lengths")
+    return out
 
 
 def stream_samples_of(streams: DataFrame) -> DataFrame:

@@ -135,3 +135,26 @@ def test_overlaps_with_long_spans_against_brute_force(spark):
                 if ov > 0:
                     want.append((x[1], x[0], y[0], int(ov)))
     assert got == sorted(want)
+
+
+def test_profile_history_merge_is_order_free(spark):
+    from stridelake.plans.ingest import merge_profile_versions, profile_history
+
+    cols = "account_id bigint, updated_at string, requested_at timestamp, response_id bigint, city string, weight double"
+    s1 = spark.createDataFrame([(1, "v1", T0, 1, "A", 60.0), (1, "v2", T0 + timedelta(days=1), 2, "B", 61.0)], cols)
+    s2 = spark.createDataFrame([(1, "v1", T0 + timedelta(days=2), 3, "C", 62.0), (1, "v3", T0 + timedelta(days=3), 4,
+                                                                                   None, None)], cols)
+    one = profile_history(merge_profile_versions(merge_profile_versions(None, s1), s2))
+    other = profile_history(merge_profile_versions(merge_profile_versions(None, s2), s1.unionByName(s1)))
+    rows = sorted(tuple(r) for r in one.collect())
+    assert rows == sorted(tuple(r) for r in other.collect())
+    assert [(r[1], r[4], r[5]) for r in rows] == [("v1", False, "A"), ("v2", False, "B"), ("v3", True, None)]
+
+
+def test_mark_deleted_keeps_rows(spark):
+    from stridelake.plans.api_log import mark_deleted
+
+    silver = spark.createDataFrame([(1,), (2,)], "id bigint")
+    gone = spark.createDataFrame([(9, 2, 5, T0)], "account_id bigint, id bigint, last_run_id bigint, last_at timestamp")
+    got = sorted((r.id, r.deleted) for r in mark_deleted(silver, gone).collect())
+    assert got == [(1, False), (2, True)]
