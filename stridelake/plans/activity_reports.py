@@ -500,3 +500,15 @@ SELECT a.athlete_id, a.id AS id_a, b.id AS id_b,
 FROM s a JOIN s b ON a.athlete_id = b.athlete_id AND a.id < b.id
 WHERE a.st IS NOT NULL AND b.st IS NOT NULL AND greatest(a.st, b.st) < least(a.en, b.en)
 """
+
+FREQUENT_ROUTES_SQL = f"""
+SELECT athlete_id, sport_type, CAST(floor(start_latlng[1] * 1000) AS BIGINT) AS start_lat_cell,
+       CAST(floor(start_latlng[2] * 1000) AS BIGINT) AS start_lng_cell,
+       CAST(floor(end_latlng[1] * 1000) AS BIGINT) AS end_lat_cell, CAST(floor(end_latlng[2] * 1000) AS BIGINT) AS end_lng_cell,
+       count(*) AS n_activities, list_sort(list(id)) AS ids
+FROM {CURRENT_VERSIONS_SQL}
+WHERE athlete_id IS NOT NULL AND sport_type IS NOT NULL
+  AND len(start_latlng) = 2 AND start_latlng[1] IS NOT NULL AND start_latlng[2] IS NOT NULL
+  AND len(end_latlng) = 2 AND end_latlng[1] IS NOT NULL AND end_latlng[2] IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 3
+"""

@@ -544,3 +544,64 @@ SELECT account_id, updated_at, timezone('UTC', requested_at) AS valid_from,
        valid_to IS NULL AS is_current, city, weight
 FROM v
 """
+
+_PER_ID_SQL = """
+, answers AS (
+  SELECT run_id, account_id, CAST(regexp_extract(endpoint, '^/activities/([0-9]+)', 1) AS BIGINT) AS id,
+         endpoint LIKE '%/streams' AS is_series, status,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM api_responses WHERE regexp_full_match(endpoint, '/activities/[0-9]+(/streams)?')
+  QUALIFY row_number() OVER (PARTITION BY run_id, account_id, endpoint ORDER BY attempt DESC, requested_at DESC,
+                                                                              response_id DESC) = 1),
+work AS (SELECT DISTINCT run_id, account_id, id FROM records WHERE id IS NOT NULL)
+"""
+
+DUPLICATE_LISTING_RECORDS_SQL = LISTING_WALK_SQL + """
+SELECT run_id, account_id, id, count(*) AS n_copies, list_sort(list_distinct(list(page))) AS pages
+FROM records WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+ACTIVITY_DETAIL_FETCH_SQL = LISTING_WALK_SQL + _PER_ID_SQL + """
+SELECT w.run_id, w.account_id, w.id, a.status, coalesce(a.status = 200 AND a.doc IS NOT NULL, false) AS landed,
+       w.id || '_activity.json' AS target_file,
+       CASE WHEN a.status = 200 AND a.doc IS NOT NULL THEN json_extract_string(a.doc, '$.sport_type') END AS sport_type,
+       CASE WHEN a.status = 200 AND json_type(a.doc, '$.distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(a.doc, '$.distance') AS DOUBLE) END AS distance
+FROM work w LEFT JOIN answers a ON a.run_id = w.run_id AND a.account_id = w.account_id AND a.id = w.id AND NOT a.is_series
+"""
+
+ACTIVITY_STREAM_FETCH_SQL = LISTING_WALK_SQL + _PER_ID_SQL + """
+SELECT w.run_id, w.account_id, w.id, a.status, coalesce(a.status = 200 AND a.doc IS NOT NULL, false) AS landed,
+       w.id || '_streams.json' AS target_file,
+       CASE WHEN a.status = 200 AND a.doc IS NOT NULL THEN list_sort(json_keys(a.doc)) END AS channels,
+       CASE WHEN a.status = 200 AND json_type(a.doc, '$.time.data') = 'ARRAY'
+            THEN CAST(json_array_length(a.doc, '$.time.data') AS BIGINT) END AS n_samples
+FROM work w LEFT JOIN answers a ON a.run_id = w.run_id AND a.account_id = w.account_id AND a.id = w.id AND a.is_series
+"""
+
+INGEST_RESUME_SQL = LISTING_WALK_SQL + _PER_ID_SQL + """
+SELECT * FROM (
+  SELECT w.run_id, w.account_id, w.id, d.dataset,
+         CASE WHEN a.status IS NULL THEN 'never_requested' WHEN a.status = 429 THEN 'throttled'
+              WHEN a.status BETWEEN 500 AND 599 THEN 'server_error' WHEN a.status = 200 AND a.doc IS NULL THEN 'bad_body'
+         END AS reason
+  FROM work w CROSS JOIN (VALUES ('activity', false), ('streams', true)) d(dataset, series)
+  LEFT JOIN answers a ON a.run_id = w.run_id AND a.account_id = w.account_id AND a.id = w.id AND a.is_series = d.series)
+WHERE reason IS NOT NULL
+"""
+
+SUMMARY_DETAIL_RECONCILE_SQL = LISTING_WALK_SQL + _PER_ID_SQL + """
+, summ AS (SELECT run_id, account_id, id, arg_min(sport_type, ordinal) AS s_sport,
+                  arg_min(CASE WHEN json_type(rec, '$.distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                               THEN CAST(json_extract(rec, '$.distance') AS DOUBLE) END, ordinal) AS s_distance
+           FROM (SELECT r.*, x.rec FROM records r JOIN (
+                   SELECT run_id, account_id, page, pos, rec FROM recs) x USING (run_id, account_id, page, pos))
+           WHERE id IS NOT NULL GROUP BY ALL)
+SELECT s.run_id, s.account_id, s.id,
+       CASE WHEN NOT coalesce(a.status = 200 AND a.doc IS NOT NULL, false) THEN 'missing'
+            WHEN s.s_sport IS DISTINCT FROM json_extract_string(a.doc, '$.sport_type')
+              OR s.s_distance IS DISTINCT FROM (CASE WHEN json_type(a.doc, '$.distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                                                     THEN CAST(json_extract(a.doc, '$.distance') AS DOUBLE) END)
+              THEN 'mismatch' ELSE 'ok' END AS state
+FROM summ s LEFT JOIN answers a ON a.run_id = s.run_id AND a.account_id = s.account_id AND a.id = s.id AND NOT a.is_series
+"""

@@ -520,3 +520,64 @@ SELECT file_path, CAST(k AS BIGINT) AS pos, jump_m, dt FROM (
     AND p[k + 1] IS NOT NULL AND len(p[k + 1]) = 2 AND p[k + 1][1] IS NOT NULL AND p[k + 1][2] IS NOT NULL)
 WHERE jump_m > 500 AND (dt <= 0 OR jump_m / dt > 60)
 """
+
+CHANNEL_PROJECTION_SQL = """
+SELECT file_path, "time".data AS "time", distance.data AS distance, latlng.data AS latlng, altitude.data AS altitude,
+       heartrate.data AS heartrate, cadence.data AS cadence, moving.data AS moving,
+       velocity_smooth.data AS velocity_smooth, grade_smooth.data AS grade_smooth
+FROM activity_streams
+"""
+
+GPS_TRACK_LENGTH_SQL = """
+WITH p AS (SELECT file_path, list_filter(latlng.data, lambda x: x IS NOT NULL AND len(x) = 2 AND x[1] IS NOT NULL
+                                                             AND x[2] IS NOT NULL) AS p,
+                  CASE WHEN distance IS NOT NULL AND len(distance.data) > 0 THEN distance.data[len(distance.data)] END
+                    AS reported_m
+           FROM activity_streams WHERE latlng IS NOT NULL)
+SELECT file_path,
+       coalesce(list_sum(list_transform(range(1, len(p)), lambda k: 2 * 6371008.8 * asin(least(1.0, sqrt(
+         pow(sin(radians(p[k + 1][1] - p[k][1]) / 2), 2)
+         + cos(radians(p[k][1])) * cos(radians(p[k + 1][1])) * pow(sin(radians(p[k + 1][2] - p[k][2]) / 2), 2)))))), 0)
+         AS length_m,
+       reported_m, CASE WHEN reported_m <> 0 THEN length_m / reported_m END AS ratio
+FROM p WHERE len(p) > 0
+"""
+
+HEATMAP_TILES_SQL = """
+WITH pts AS (
+  SELECT file_path, x[1] AS lat, x[2] AS lng
+  FROM (SELECT file_path, unnest(latlng.data) AS x FROM activity_streams WHERE latlng IS NOT NULL)
+  WHERE x IS NOT NULL AND len(x) = 2 AND x[1] IS NOT NULL AND x[2] IS NOT NULL
+    AND abs(x[1]) <= 85.0511 AND abs(x[2]) <= 180),
+t AS (SELECT file_path,
+             CAST(greatest(0, least(4095, floor((lng + 180) / 360 * 4096))) AS INTEGER) AS tile_x,
+             CAST(greatest(0, least(4095, floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 4096)))
+                  AS INTEGER) AS tile_y
+      FROM pts)
+SELECT tile_x, tile_y, count(*) AS n_points, count(DISTINCT file_path) AS n_files FROM t GROUP BY ALL
+"""
+
+SERIES_MINUTE_STREAM_SQL = """
+SELECT file_path, CAST(floor(t[k] / 60) AS BIGINT) AS minute, count(*) AS n_samples,
+       avg(CASE WHEN h[k] > 0 THEN h[k] END) AS avg_hr, max(v[k]) AS max_velocity
+FROM (SELECT file_path, "time".data AS t, heartrate.data AS h, velocity_smooth.data AS v
+      FROM activity_streams WHERE "time" IS NOT NULL) s,
+     LATERAL (SELECT unnest(range(1, len(s.t) + 1)) AS k) r
+GROUP BY ALL
+"""
+
+TRIMP_PER_ACTIVITY_SQL = """
+WITH cv AS (SELECT * FROM activities WHERE id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+s AS (SELECT file_path, "time".data AS t, heartrate.data AS h,
+             TRY_CAST(NULLIF(regexp_extract(file_path, '([0-9]+)_streams\\.json$', 1), '') AS BIGINT) AS id
+      FROM activity_streams WHERE "time" IS NOT NULL AND heartrate IS NOT NULL),
+m AS (SELECT s.*, CAST(coalesce(a.max_heartrate, 190) AS BIGINT) AS max_hr
+      FROM s LEFT JOIN cv ON cv.id = s.id LEFT JOIN athletes a ON a.athlete_id = cv.athlete_id)
+SELECT file_path, max_hr,
+       coalesce(list_sum(list_transform(range(1, least(len(t), len(h))), lambda k:
+         CASE WHEN h[k + 1] > 0 THEN coalesce(greatest((t[k + 1] - t[k]) / 60.0, 0)
+              * least(greatest((h[k + 1] - 60) / (max_hr - 60), 0), 1) * 0.64
+              * exp(1.92 * least(greatest((h[k + 1] - 60) / (max_hr - 60), 0), 1)), 0) ELSE 0 END)), 0) AS trimp
+FROM m
+"""

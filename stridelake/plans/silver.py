@@ -219,3 +219,45 @@ SELECT cv.athlete_id, count(DISTINCT cv.id) AS n_activities, count(s.id) AS n_se
        CAST(coalesce(sum(s.n), 0) AS BIGINT) AS n_samples
 FROM cv LEFT JOIN s ON s.id = cv.id WHERE cv.athlete_id IS NOT NULL GROUP BY cv.athlete_id
 """
+
+_CV_SQL = ("(SELECT * FROM activities WHERE id IS NOT NULL "
+           "QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)")
+
+ACTIVITY_UPSERT_SQL = f"""
+SELECT c.id, c.athlete_id, c.name, c.sport_type, c.commute, timezone('UTC', c.fetched_at) AS fetched_at,
+       timezone('UTC', v.first_fetched_at) AS first_fetched_at, v.n_versions
+FROM {_CV_SQL} c JOIN (SELECT id, min(fetched_at) AS first_fetched_at, count(DISTINCT fetched_at) AS n_versions
+                       FROM activities WHERE id IS NOT NULL GROUP BY id) v USING (id)
+"""
+
+ACTIVITY_UPSERT_STREAM_SQL = f"""
+SELECT c.id, c.athlete_id, c.name, c.commute, timezone('UTC', c.fetched_at) AS fetched_at, v.n_versions
+FROM {_CV_SQL} c JOIN (SELECT id, count(DISTINCT fetched_at) AS n_versions FROM activities GROUP BY id) v USING (id)
+"""
+
+HOURLY_LOAD_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT id, fetched_at FROM activities WHERE id IS NOT NULL),
+f AS (SELECT id, min(fetched_at) AS first_at FROM d GROUP BY id),
+docs AS (SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS hour_start, count(*) AS n_docs FROM d GROUP BY 1),
+new AS (SELECT date_trunc('hour', timezone('UTC', first_at)) AS hour_start, count(*) AS n_new_ids FROM f GROUP BY 1)
+SELECT hour_start, CAST(n_docs AS BIGINT) AS n_docs, CAST(coalesce(n_new_ids, 0) AS BIGINT) AS n_new_ids
+FROM docs LEFT JOIN new USING (hour_start)
+"""
+
+ACTIVITY_SILVER_SQL = rf"""
+SELECT c.id, c.athlete_id, c.sport_type, s.category,
+       CASE WHEN regexp_full_match(c.start_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
+            THEN timezone('UTC', TRY_CAST(c.start_date AS TIMESTAMPTZ)) END AS start_ts,
+       try_strptime(substr(c.start_date_local, 1, 10), '%Y-%m-%d')::DATE AS local_date,
+       c.elapsed_time, c.moving_time, c.distance
+FROM {_CV_SQL} c LEFT JOIN sport_types s ON c.sport_type = s.sport_type
+"""
+
+JSON_LANDING_SINK_SQL = f"""
+SELECT id, athlete_id, name, description, distance, start_latlng, timezone('UTC', fetched_at) AS fetched_at FROM {_CV_SQL}
+"""
+
+TABLE_OVERWRITE_SQL = f"""
+SELECT c.id, c.athlete_id, timezone('UTC', c.fetched_at) AS fetched_at, v.n_versions
+FROM {_CV_SQL} c JOIN (SELECT id, count(DISTINCT fetched_at) AS n_versions FROM activities GROUP BY id) v USING (id)
+"""
