@@ -512,3 +512,21 @@ WHERE athlete_id IS NOT NULL AND sport_type IS NOT NULL
   AND len(end_latlng) = 2 AND end_latlng[1] IS NOT NULL AND end_latlng[2] IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 3
 """
+
+FITNESS_FATIGUE_SQL = f"""
+WITH RECURSIVE days AS (
+  SELECT athlete_id, {LOCAL_DATE_SQL} AS day, CAST(coalesce(sum(moving_time), 0) AS DOUBLE) / 3600 AS load_h
+  FROM {CURRENT_VERSIONS_SQL} WHERE athlete_id IS NOT NULL AND {LOCAL_DATE_SQL} IS NOT NULL GROUP BY ALL),
+span AS (SELECT athlete_id, min(day) AS a, max(day) AS b FROM days GROUP BY athlete_id),
+cal AS (SELECT s.athlete_id, CAST(d AS DATE) AS day, coalesce(x.load_h, CAST(0 AS DOUBLE)) AS load_h,
+               row_number() OVER (PARTITION BY s.athlete_id ORDER BY d) AS n
+        FROM span s, LATERAL (SELECT unnest(generate_series(s.a, s.b, INTERVAL 1 DAY)) AS d) g
+        LEFT JOIN days x ON x.athlete_id = s.athlete_id AND x.day = CAST(g.d AS DATE)),
+ff(athlete_id, n, day, load_h, fitness, fatigue, form) AS (
+  SELECT athlete_id, n, day, load_h, load_h / 42, load_h / 7, CAST(0 AS DOUBLE) FROM cal WHERE n = 1
+  UNION ALL
+  SELECT c.athlete_id, c.n, c.day, c.load_h, f.fitness + (c.load_h - f.fitness) / 42,
+         f.fatigue + (c.load_h - f.fatigue) / 7, f.fitness - f.fatigue
+  FROM ff f JOIN cal c ON c.athlete_id = f.athlete_id AND c.n = f.n + 1)
+SELECT athlete_id, day, load_h, fitness, fatigue, form FROM ff
+"""

@@ -581,3 +581,60 @@ SELECT file_path, max_hr,
               * exp(1.92 * least(greatest((h[k + 1] - 60) / (max_hr - 60), 0), 1)), 0) ELSE 0 END)), 0) AS trimp
 FROM m
 """
+
+HR_ZONE_TIME_SQL = """
+WITH cv AS (SELECT * FROM activities WHERE id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+s AS (SELECT file_path, "time".data AS t, heartrate.data AS h,
+             TRY_CAST(NULLIF(regexp_extract(file_path, '([0-9]+)_streams\\.json$', 1), '') AS BIGINT) AS id
+      FROM activity_streams WHERE "time" IS NOT NULL AND heartrate IS NOT NULL),
+m AS (SELECT s.*, CAST(coalesce(a.max_heartrate, 190) AS BIGINT) AS max_hr
+      FROM s LEFT JOIN cv ON cv.id = s.id LEFT JOIN athletes a ON a.athlete_id = cv.athlete_id),
+steps AS (SELECT file_path, max_hr, k, t[k + 1] - t[k] AS dt, h[k + 1] / max_hr AS r
+          FROM m, LATERAL (SELECT unnest(range(1, least(len(m.t), len(m.h)))) AS k) x
+          WHERE h[k + 1] > 0 AND t[k + 1] - t[k] > 0)
+SELECT m.file_path, m.max_hr,
+       CAST(coalesce(sum(dt) FILTER (WHERE r < 0.6), 0) AS BIGINT) AS z1_s,
+       CAST(coalesce(sum(dt) FILTER (WHERE r >= 0.6 AND r < 0.7), 0) AS BIGINT) AS z2_s,
+       CAST(coalesce(sum(dt) FILTER (WHERE r >= 0.7 AND r < 0.8), 0) AS BIGINT) AS z3_s,
+       CAST(coalesce(sum(dt) FILTER (WHERE r >= 0.8 AND r < 0.9), 0) AS BIGINT) AS z4_s,
+       CAST(coalesce(sum(dt) FILTER (WHERE r >= 0.9), 0) AS BIGINT) AS z5_s
+FROM m LEFT JOIN steps USING (file_path, max_hr) GROUP BY m.file_path, m.max_hr
+"""
+
+AEROBIC_DECOUPLING_SQL = """
+WITH s AS (SELECT file_path, "time".data AS t, velocity_smooth.data AS v, heartrate.data AS h,
+                  least(len("time".data), len(velocity_smooth.data), len(heartrate.data)) AS m
+           FROM activity_streams WHERE "time" IS NOT NULL AND velocity_smooth IS NOT NULL AND heartrate IS NOT NULL),
+k AS (SELECT file_path, (t[1] + t[m]) / 2.0 AS mid, t[i] AS tk, v[i] AS vk, h[i] AS hk
+      FROM s, LATERAL (SELECT unnest(range(1, s.m + 1)) AS i) x WHERE h[i] > 0),
+halves AS (SELECT file_path, coalesce(tk < mid, false) AS first_half, avg(vk) AS mv, avg(hk) AS mh FROM k GROUP BY ALL),
+e AS (SELECT file_path, max(mv / mh) FILTER (WHERE first_half) AS ef1, max(mv / mh) FILTER (WHERE NOT first_half) AS ef2,
+             count(*) FILTER (WHERE first_half) AS n1, count(*) FILTER (WHERE NOT first_half) AS n2
+      FROM halves GROUP BY file_path)
+SELECT file_path, ef1, ef2, (ef1 - ef2) / ef1 * 100 AS decoupling_pct FROM e WHERE n1 > 0 AND n2 > 0 AND ef1 > 0
+"""
+
+STREAM_SAMPLES_SQL = """
+SELECT file_path, CAST(i - 1 AS BIGINT) AS pos,
+       TRY_CAST(NULLIF(regexp_extract(file_path, '([0-9]+)_streams\\.json$', 1), '') AS BIGINT) AS activity_id,
+       "time".data[i] AS "time", distance.data[i] AS distance, latlng.data[i][1] AS lat, latlng.data[i][2] AS lng,
+       altitude.data[i] AS altitude, heartrate.data[i] AS heartrate, cadence.data[i] AS cadence, moving.data[i] AS moving,
+       velocity_smooth.data[i] AS velocity_smooth, grade_smooth.data[i] AS grade_smooth
+FROM activity_streams s, LATERAL (SELECT unnest(range(1, len(s."time".data) + 1)) AS i) x
+WHERE s."time" IS NOT NULL
+"""
+
+KM_SPLITS_SQL = """
+WITH s AS (SELECT file_path, "time".data AS t, distance.data AS d, least(len("time".data), len(distance.data)) AS m
+           FROM activity_streams WHERE "time" IS NOT NULL AND distance IS NOT NULL),
+firsts AS (SELECT file_path, n, min(i) AS i FROM (
+             SELECT file_path, i, unnest(range(1, CAST(floor(d[i] / 1000) AS BIGINT) + 1)) AS n
+             FROM s, LATERAL (SELECT unnest(range(1, s.m + 1)) AS i) x WHERE d[i] >= 1000)
+           GROUP BY ALL),
+tn AS (SELECT f.file_path, f.n, s.t[f.i] AS t_n, s.t[1] AS t0 FROM firsts f JOIN s USING (file_path))
+SELECT file_path, CAST(n AS INTEGER) AS split,
+       t_n - coalesce(lag(t_n) OVER (PARTITION BY file_path ORDER BY n), t0) AS split_s
+FROM tn
+"""
+

@@ -261,3 +261,7 @@ TABLE_OVERWRITE_SQL = f"""
 SELECT c.id, c.athlete_id, timezone('UTC', c.fetched_at) AS fetched_at, v.n_versions
 FROM {_CV_SQL} c JOIN (SELECT id, count(DISTINCT fetched_at) AS n_versions FROM activities GROUP BY id) v USING (id)
 """
+
+JSON_KEYED_SINK_SQL = f"""
+SELECT id || '_activity.json' AS file_name, id, timezone('UTC', fetched_at) AS fetched_at, name FROM {_CV_SQL}
+"""

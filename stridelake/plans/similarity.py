@@ -86,3 +86,26 @@ def similar_athletes_of(activities: DataFrame, sport_types: DataFrame, k: int =
 
 def similar_athletes(spark: SparkSession, root: str) -> DataFrame:
     return similar_athletes_of(read_table(spark, root, "activities"), read_table(spark, root, "sport_types"))
+
+
+# Reference SQL (DuckDB): the same ranking over all pairs of athletes.
+SIMILAR_ATHLETES_SQL = """
+WITH cv AS (SELECT * FROM activities WHERE id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+v AS (SELECT c.athlete_id, s.category, sum(c.distance) AS d
+      FROM cv c JOIN sport_types s ON c.sport_type = s.sport_type WHERE c.athlete_id IS NOT NULL GROUP BY ALL),
+vec AS (SELECT athlete_id, [coalesce(sum(d) FILTER (WHERE category = 'Fitness'), 0),
+                           coalesce(sum(d) FILTER (WHERE category = 'Foot'), 0),
+                           coalesce(sum(d) FILTER (WHERE category = 'Ride'), 0),
+                           coalesce(sum(d) FILTER (WHERE category = 'Run'), 0),
+                           coalesce(sum(d) FILTER (WHERE category = 'Water'), 0),
+                           coalesce(sum(d) FILTER (WHERE category = 'Winter'), 0)] AS x FROM v GROUP BY athlete_id),
+u AS (SELECT athlete_id, list_transform(x, lambda e: e / sqrt(list_sum(list_transform(x, lambda y: y * y)))) AS u
+      FROM vec WHERE list_sum(list_transform(x, lambda y: y * y)) > 0),
+pairs AS (SELECT a.athlete_id, b.athlete_id AS other_id,
+                 list_sum(list_transform(range(1, 7), lambda i: a.u[i] * b.u[i])) AS similarity
+          FROM u a JOIN u b ON a.athlete_id <> b.athlete_id)
+SELECT athlete_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY similarity DESC, other_id) AS rank FROM pairs)
+WHERE rank <= 5
+"""
