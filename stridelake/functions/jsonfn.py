@@ -43,15 +43,10 @@ def elements(col) -> Column:
 def fields(col, ddl: str) -> Column:
     """Typed fields of a JSON object: integers only fill BIGINT, numbers fill DOUBLE.
 
-    ``ddl`` is a struct body such as ``"id bigint, name string"``.  A value of
-    the wrong JSON kind yields null for that field only.
+    ``ddl`` lists the fields, e.g. ``"id bigint, athlete struct<id: bigint>"``.
+    A value of the wrong JSON kind yields null for that field only.
     """
-    return F.from_json(_c(col), _struct(ddl))
-
-
-def _struct(ddl: str) -> str:
-    parts = [p.strip() for p in ddl.split(",") if p.strip()]
-    return "struct<" + ",".join(f"`{p.split()[0]}`:{' '.join(p.split()[1:])}" for p in parts) + ">"
+    return F.from_json(_c(col), ddl)
 
 
 def value_kind(variant_col) -> Column:

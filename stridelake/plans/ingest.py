@@ -605,3 +605,28 @@ SELECT s.run_id, s.account_id, s.id,
               THEN 'mismatch' ELSE 'ok' END AS state
 FROM summ s LEFT JOIN answers a ON a.run_id = s.run_id AND a.account_id = s.account_id AND a.id = s.id AND NOT a.is_series
 """
+
+ACCOUNT_INGEST_RUN_SQL = LISTING_WALK_SQL + _PER_ID_SQL + """
+, prof AS (
+  SELECT run_id, account_id,
+         coalesce(status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT',
+                  false) AS ok
+  FROM api_responses WHERE endpoint = '/athlete'
+  QUALIFY row_number() OVER (PARTITION BY run_id, account_id ORDER BY attempt DESC, requested_at DESC, response_id DESC) = 1),
+n AS (
+  SELECT p.run_id, p.account_id, p.ok,
+         (SELECT count(*) FROM records r WHERE r.run_id = p.run_id AND r.account_id = p.account_id) AS n_records,
+         (SELECT count(*) FROM work w JOIN answers a ON a.run_id = w.run_id AND a.account_id = w.account_id
+            AND a.id = w.id AND NOT a.is_series AND a.status = 200 AND a.doc IS NOT NULL
+          WHERE w.run_id = p.run_id AND w.account_id = p.account_id) AS n_activity,
+         (SELECT count(*) FROM work w JOIN answers a ON a.run_id = w.run_id AND a.account_id = w.account_id
+            AND a.id = w.id AND a.is_series AND a.status = 200 AND a.doc IS NOT NULL
+          WHERE w.run_id = p.run_id AND w.account_id = p.account_id) AS n_streams
+  FROM prof p)
+SELECT run_id, account_id, d.dataset,
+       CAST(CASE WHEN d.dataset = 'athlete' THEN CASE WHEN ok THEN 1 ELSE 0 END
+                 WHEN NOT ok THEN 0
+                 WHEN d.dataset IN ('activities', 'ids') THEN n_records
+                 WHEN d.dataset = 'activity' THEN n_activity ELSE n_streams END AS BIGINT) AS n
+FROM n CROSS JOIN (VALUES ('athlete'), ('activities'), ('ids'), ('activity'), ('streams')) d(dataset)
+"""

@@ -265,3 +265,15 @@ FROM {_CV_SQL} c JOIN (SELECT id, count(DISTINCT fetched_at) AS n_versions FROM
 JSON_KEYED_SINK_SQL = f"""
 SELECT id || '_activity.json' AS file_name, id, timezone('UTC', fetched_at) AS fetched_at, name FROM {_CV_SQL}
 """
+
+_TRIM_SQL = "NULLIF(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '')"
+
+ATHLETE_SILVER_SQL = f"""
+WITH b AS (SELECT athlete_id, {_TRIM_SQL.format(c='firstname')} AS firstname, {_TRIM_SQL.format(c='lastname')} AS lastname,
+                  {_TRIM_SQL.format(c='country')} AS country, CASE WHEN sex IN ('M', 'F') THEN sex END AS sex,
+                  CASE WHEN weight <> 0 THEN weight END AS weight, premium FROM athletes),
+s AS (SELECT lower(country) AS k, country, count(*) AS n FROM b WHERE country IS NOT NULL GROUP BY ALL),
+c AS (SELECT k, country AS canonical FROM s QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, country) = 1)
+SELECT b.athlete_id, b.firstname, b.lastname, c.canonical AS country, b.sex, b.weight, b.premium
+FROM b LEFT JOIN c ON lower(b.country) = c.k
+"""
