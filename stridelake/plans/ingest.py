@@ -248,14 +248,11 @@ def account_ingest_run_of(log: DataFrame, rp: Replay | None = None) -> DataFrame
 def account_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole download, land every dataset, and count what landed.
 
-    The replayed answers (the response table of this run) are written once
-    to the work area and every later step reads that table, so no step
-    re-derives them and the lineage of the landing jobs stays short.
+    The response log is the response table of the download, already written
+    once; every step reads it, and the counts are taken from what landed.
     """
     log = read_table(spark, root, "api_responses")
     base = work_dir(spark, "account_ingest_run")
-    log.write.parquet(f"{base}/responses")
-    log = spark.read.parquet(f"{base}/responses")
     rp = replay(log)
     profiles = profile_answers(log).where("ok")
     ok_accounts = profiles.select(*RUN_KEY)

@@ -66,8 +66,8 @@ FEATURES = ["f_distance", "f_moving", "f_elapsed", "f_climb", "f_avg_speed", "f_
 def train_category_model(labelled: DataFrame, seed: int = 42):
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=12,
-                                    maxBins=64, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=10,
+                                    maxBins=32, seed=seed)
     model = Pipeline(stages=[indexer, assembler, forest]).fit(labelled)
     labels = model.stages[0].labels
     return model, labels
