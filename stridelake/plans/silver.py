@@ -277,3 +277,17 @@ c AS (SELECT k, country AS canonical FROM s QUALIFY row_number() OVER (PARTITION
 SELECT b.athlete_id, b.firstname, b.lastname, c.canonical AS country, b.sex, b.weight, b.premium
 FROM b LEFT JOIN c ON lower(b.country) = c.k
 """
+
+
+def deleted_activity_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The silver activity table with activities the API now reports gone marked as deleted.
+
+    Rows are kept (a deletion upstream is a fact about the activity, not a
+    reason to lose its history); ``deleted`` and ``deleted_at`` come from the
+    latest detail answer per activity.  The result is published as a table.
+    """
+    from stridelake.plans.api_log import deleted_activity_detection_of, mark_deleted
+
+    silver = activity_silver_of(_activities(spark, root), read_table(spark, root, "sport_types"))
+    gone = deleted_activity_detection_of(read_table(spark, root, "api_responses"))
+    return publish_table(mark_deleted(silver, gone), work_dir(spark, "silver"), "activity_marked")
