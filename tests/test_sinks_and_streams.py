@@ -158,3 +158,31 @@ def test_mark_deleted_keeps_rows(spark):
     gone = spark.createDataFrame([(9, 2, 5, T0)], "account_id bigint, id bigint, last_run_id bigint, last_at timestamp")
     got = sorted((r.id, r.deleted) for r in mark_deleted(silver, gone).collect())
     assert got == [(1, False), (2, True)]
+
+
+def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scratch_dir):
+    from stridelake.streaming.jobs import start_quota_monitor
+
+    schema = "response_id bigint, run_id bigint, requested_at timestamp, status int"
+    rows = [(i, 1, T0 + timedelta(minutes=7 * i), 429 if i % 4 == 0 else 200) for i in range(1, 13)]
+    src = tempfile.mkdtemp(dir=scratch_dir)
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    first, second = rows[:8], rows[5:] + rows[:2]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        table, writer = start_quota_monitor(stream, folder)
+        run_available(writer)
+        return table
+
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    table = run()
+    got = sorted(tuple(r) for r in table.current(spark).collect())
+    want = {}
+    for rid, run_id, at, status in rows:
+        start = at.replace(minute=at.minute - at.minute % 15, second=0, microsecond=0)
+        n, t = want.get((run_id, start), (0, 0))
+        want[(run_id, start)] = (n + 1, t + (status == 429))
+    assert got == sorted((k[0], k[1], v[0], v[1]) for k, v in want.items())
