@@ -20,7 +20,7 @@ from stridelake.plans.bronze import series_rows
 from stridelake.plans.silver import merge_activity_versions
 from stridelake.session import work_dir
 from stridelake.sources.tables import table_path
-from stridelake.streaming.sink import VersionedTable, run_available
+from stridelake.streaming.sink import BucketedTable, VersionedTable, run_available
 
 QUOTA_WINDOW = "15 minutes"
 
@@ -62,9 +62,13 @@ def quota_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- activity upsert -------------------------------------------------------------
 
-def start_activity_upsert(activity_stream: DataFrame, folder: str):
-    """Merge activity documents into the silver state as they arrive; replays change nothing."""
-    table = VersionedTable(f"{folder}/table", merge_activity_versions)
+def start_activity_upsert(activity_stream: DataFrame, folder: str, n_buckets: int = 64):
+    """Merge activity documents into the silver state as they arrive; replays change nothing.
+
+    The state is bucketed by activity id, so a micro-batch rewrites only the
+    buckets holding the ids it brings.
+    """
+    table = BucketedTable(f"{folder}/table", "id", merge_activity_versions, n_buckets)
     writer = (activity_stream.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
               .foreachBatch(table.apply))
     return table, writer

@@ -186,3 +186,20 @@ def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scr
         n, t = want.get((run_id, start), (0, 0))
         want[(run_id, start)] = (n + 1, t + (status == 429))
     assert got == sorted((k[0], k[1], v[0], v[1]) for k, v in want.items())
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch_dir):
+    from stridelake.streaming.sink import BucketedTable
+
+    table = BucketedTable(tempfile.mkdtemp(dir=scratch_dir), "id", merge_activity_versions, n_buckets=8)
+    df = _acts(spark).where(F.col("id").isNotNull())
+    table.apply(df, 0)
+    before = dict(table._state()["buckets"])
+    table.apply(df.where("id = 3").withColumn("fetched_at", F.lit(T0 + timedelta(days=1))), 1)
+    after = table._state()["buckets"]
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    table.apply(df, 1)
+    assert table._state()["buckets"] == after
+    rows = {r.id: r for r in upsert_view(table.current(spark)).collect()}
+    assert rows[3].n_versions == 2 and len(rows) == 6
