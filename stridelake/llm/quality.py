@@ -7,6 +7,7 @@ versions or asking what each rule costs never reads a text again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
 
-# Rule name and the condition, over the measurements, under which a document fails; the order fixes the bits.
-RULES = {
-    "few_words": "n_words < 50",
-    "repeated_words": "100 * n_repeat_words > 50 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
-    "symbols": "10 * n_symbols > n_words",
-    "word_length": "n_words > 0 AND (word_chars < 2 * n_words OR word_chars > 25 * n_words)",
+# Rule name and when a document with measurements m fails it; the order fixes the bits.
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "word_length": lambda m: (m["n_words"] > 0) & ~m["word_chars"].between(2 * m["n_words"], 25 * m["n_words"]),
 }
 BASE = ("few_words", "repeated_words")
 # Rules that each version of the policy enforces.
@@ -43,32 +44,40 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     A null text has no words and fails ``few_words``.  Repeated rows get equal entries.  The input's own columns
     stay inside ``row``, where their names cannot clash with the measurements.
     """
-    text = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    words = text.withColumns({
-        "words": F.array_remove(F.split("text", BLANK + "+"), ""),
-        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("bigint"),
-    })
-    window = F.transform(F.sequence(F.lit(0), F.size("words") - 3),
-                         lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
-    counted = words.select(
-        "row", "n_symbols",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.when(F.size("words") >= 3, window).otherwise(F.array().cast("array<bigint>")).alias("windows"))
-    ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    repeats = F.size("windows") != F.size(F.array_distinct("windows"))
-    measured = (counted.withColumn("ordered", F.when(repeats, ordered)).drop("windows")
-                .withColumn("n_repeat_words", F.when(F.col("ordered").isNull(), 0).otherwise(_covered("ordered"))
-                            .cast("bigint")).drop("ordered"))
-    bits = [F.when(F.expr(fails), F.lit(1 << i)).otherwise(0) for i, fails in enumerate(RULES.values())]
-    return measured.withColumn("fail_bits", reduce(Column.bitwiseOR, bits))
-
-
-def _covered(ordered: str) -> Column:
-    """How many words lie in a window found twice, from (hash, position) sorted: equal hashes are neighbours."""
+    measured = _bound(F.coalesce("text", F.lit("")), _measurements)
+    entry = _bound(measured, lambda m: F.struct(m.alias("m"), reduce(Column.bitwiseOR, [
+        F.when(fails(m), F.lit(1 << i)).otherwise(0) for i, fails in enumerate(RULES.values())]).alias("fail_bits")))
+    return docs.select(F.struct("*").alias("row"), entry.alias("entry")).select("row", "entry.m.*", "entry.fail_bits")
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _measurements(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    of_lines = _bound(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct")))
+    of_words = _bound(F.array_remove(F.split(text, BLANK + "+"), ""), lambda words: F.struct(
+        F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("chars"),
+        F.when(F.size(words) >= 3, _repeated_words(words)).otherwise(0).alias("repeated")))
+    return _bound(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda x: F.struct(*[
+        value.cast("bigint").alias(name) for name, value in {
+            "n_words": x["words"]["n"], "word_chars": x["words"]["chars"], "n_repeat_words": x["words"]["repeated"],
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_lines": x["lines"]["all"], "n_dup_lines": x["lines"]["all"] - x["lines"]["distinct"]}.items()]))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice or more."""
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
+                          lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+    return _bound(windows, lambda hashes: F.when(F.size(hashes) == F.size(F.array_distinct(hashes)), 0).otherwise(
+        _bound(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))), _covered)))
+
+
+def _covered(ordered: Column) -> Column:
+    """Words covered by windows that share their hash; (hash, position) sorted, equal hashes are neighbours."""
     pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda one, two: F.when(
         one["hash"] == two["hash"], F.array(*[x["at"] + k for x in (one, two) for k in range(3)])))
     return F.size(F.array_distinct(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))))
