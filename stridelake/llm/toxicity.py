@@ -34,6 +34,7 @@ THREAT_WEIGHT = 2.0
 STEMS = range(3, 8)  # lengths of the word beginnings that are learnt
 TRAIN_ROWS = 8000  # labelled documents that the lexicon and the curve are fitted on
 LEXICON_SIZE = 2000
+REPEATS = 5  # times a beginning counts in one document
 LEAST_EVIDENCE = 14.0  # toxic documents times log-odds that a beginning must reach
 WORD = re.compile(r"[^\W_]+")
 CLAUSE = re.compile(r"[^.!?;:\n]+")
@@ -110,18 +111,23 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
     """Weights of word beginnings typical of toxic documents, from (``text``, ``toxic``)."""
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            tally: dict[int, Counter] = {0: Counter(), 1: Counter()}
+            found, uses = Counter(), (Counter(), Counter())
             for text, toxic in zip(part["text"], part["toxic"]):
-                words = set(WORD.findall((text or "").lower()))
-                tally[int(toxic)].update({w[:n] for w in words for n in STEMS if len(w) >= n})
-            stems = list(tally[0] | tally[1])
-            yield pd.DataFrame({"stem": stems, "toxic": [tally[1][s] for s in stems], "clean": [tally[0][s] for s in stems]})
+                words = Counter(WORD.findall((text or "").lower()))
+                stems = Counter()
+                for word, n in words.items():
+                    stems.update({word[:k]: n for k in STEMS if len(word) >= k})
+                uses[toxic].update({stem: min(n, REPEATS) for stem, n in stems.items()})
+                found.update(stems.keys() if toxic else ())
+            stems = list(uses[0] | uses[1])
+            yield pd.DataFrame({"stem": stems, "docs": [found[s] for s in stems],
+                                "toxic": [uses[1][s] for s in stems], "clean": [uses[0][s] for s in stems]})
 
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     odds = (F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)))
-    found = (labelled.mapInPandas(count, "stem string, toxic bigint, clean bigint")
-             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .select("stem", odds.alias("weight"), (odds * F.col("toxic")).alias("evidence"))
+    found = (labelled.mapInPandas(count, "stem string, docs bigint, toxic bigint, clean bigint")
+             .groupBy("stem").agg(*[F.sum(c).alias(c) for c in ("docs", "toxic", "clean")])
+             .select("stem", odds.alias("weight"), (odds * F.col("docs")).alias("evidence"))
              .where((F.col("weight") > 2) & (F.col("evidence") >= LEAST_EVIDENCE))
              .orderBy(F.desc("evidence"), "stem").limit(LEXICON_SIZE))
     return {r.stem: r.weight for r in found.collect()}
