@@ -128,11 +128,12 @@ class PassageIndex:
 def passage_finders(benchmark: DataFrame) -> list:
     """Functions from a text column to its matches, one for each bounded block of benchmark passages.
 
-    Null passages and those shorter than q characters are never found; repeated passages are each reported.
+    Null passages and those shorter than q characters are never found; repeated rows count once.
     """
     blocks: list[list] = [[]]
     size = 0
-    for item_id, text in benchmark.select("item_id", F.col("text").cast("binary")).where("text is not null").toLocalIterator():
+    passages = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where("text is not null").distinct()
+    for item_id, text in passages.toLocalIterator():
         size += len(text)
         if size > BLOCK_CHARS and blocks[-1]:
             blocks.append([])

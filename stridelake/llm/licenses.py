@@ -150,8 +150,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     def scanned(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in SCANNED.split(", ")]
         for texts in parts:
-            found = pd.DataFrame([scan(t) for t in texts], columns=names)
-            yield found.astype({"first_word": "Int64", "last_word": "Int64", "restriction": "Int32"})
+            yield pd.DataFrame([scan(t) for t in texts], columns=names, dtype=object)
 
     return docs.select("doc_id", scanned(F.col("text").cast("binary")).alias("found")).select("doc_id", "found.*")
 

@@ -183,7 +183,7 @@ def secret_digest(docs: DataFrame) -> DataFrame:
                 known = [s for s in found if s[0] in FORMS]
                 rows.append([*(sum(s[0] == kind for s in known) for kind in FORMS),
                              hashlib.sha256(joined(known).encode()).hexdigest(), joined(found)])
-            yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+            yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"], dtype=object)
 
     return docs.select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")
 

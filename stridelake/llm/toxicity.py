@@ -120,7 +120,7 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
                 uses[toxic].update({stem: min(n, REPEATS) for stem, n in stems.items()})
                 found.update(stems.keys() if toxic else ())
             stems = list(uses[0] | uses[1])
-            yield pd.DataFrame({"stem": stems, "docs": [found[s] for s in stems],
+            yield pd.DataFrame({"stem": pd.Series(stems, dtype=object), "docs": [found[s] for s in stems],
                                 "toxic": [uses[1][s] for s in stems], "clean": [uses[0][s] for s in stems]})
 
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
