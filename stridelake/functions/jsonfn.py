@@ -16,14 +16,18 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Longer texts than Spark parses into one VARIANT are judged by its more lenient JSON functions.
+VARIANT_BYTES = 64 << 20
+
+
 def is_object(col) -> Column:
     """True when the text is one complete JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
+    return is_json(col) & F.coalesce(_c(col).rlike(r"^\s*\{"), F.lit(False))
 
 
 def array_length(col) -> Column:
     """Element count of a complete JSON array; null for anything else."""
-    return F.json_array_length(_c(col))
+    return F.when(is_json(col), F.json_array_length(_c(col)))
 
 
 def is_array(col) -> Column:
@@ -31,8 +35,16 @@ def is_array(col) -> Column:
 
 
 def is_json(col) -> Column:
-    """True when the text is one complete JSON value of any kind."""
-    return F.coalesce(F.call_function("try_parse_json", _c(col)).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON value of any kind, and nothing else.
+
+    The parser stops after the first value, so the text is parsed inside an array and inside an object: whatever
+    follows a value breaks at least one of them.
+    """
+    text = _c(col)
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    whole = inside[0].isNotNull() & inside[1].isNotNull()
+    long = F.json_array_length(text).isNotNull() | F.json_object_keys(text).isNotNull()
+    return F.coalesce(F.when(F.octet_length(text) <= VARIANT_BYTES, whole & ~text.rlike(r"^\s*$")).otherwise(long), F.lit(False))
 
 
 def elements(col) -> Column:

@@ -20,6 +20,12 @@ def iso_instant(col) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
 
 
+def utc_date(col) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_c(col)) / 86_400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def local_date(col) -> Column:
     """The calendar date written in the first ten characters, null if not a date."""
     text = _c(col)

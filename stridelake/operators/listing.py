@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import jsonfn
 from stridelake.operators.prefix import exclusive_prefix_sum
+from stridelake.session import checkpoint_root
 
 LISTING_ENDPOINT = "/athlete/activities"
 RUN_KEY = ["run_id", "account_id"]
@@ -69,6 +70,7 @@ def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
     The page table (one small row per listing page) is checkpointed once,
     because the walk reads it several times.
     """
+    checkpoint_root(log.sparkSession)
     pages = (pages if pages is not None else listing_pages(log)).checkpoint()
     meta = pages.select(*RUN_KEY, "page", "per_page",
                         ((F.col("status") == 200) & F.coalesce(F.col("n") > 0, F.lit(False))).alias("ok"),

@@ -43,16 +43,18 @@ def distinct_responses(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["response_id"])
 
 
-def final_attempts(log: DataFrame, endpoint_filter: Column | None = None) -> DataFrame:
+def final_attempts(log: DataFrame, endpoint_filter: Column | None = None, body: bool = True) -> DataFrame:
     """One row per request: its final attempt plus attempt statistics.
 
     Columns: the request key, params, the final attempt's status, body,
     requested_at and response_id, and ``attempts`` (distinct attempt
     numbers), ``n_throttled`` (distinct 429 responses), ``first_at``,
-    ``last_at`` over all attempts.  Logged copies of a response are identical,
+    ``last_at`` over all attempts.  Without ``body`` the bodies are not read.  Logged copies of a response are identical,
     so one aggregation both removes them and picks the final attempt.
     """
     resp = log if endpoint_filter is None else log.where(endpoint_filter)
+    if not body:
+        resp = resp.withColumn("body", F.lit(None).cast("string"))
     resp = resp.withColumn("params_text", params_text(F.col("params")))
     last = F.max_by(F.struct("attempt", "status", "body", "requested_at", "response_id", "params"),
                     F.struct("attempt", "requested_at", "response_id")).alias("f")

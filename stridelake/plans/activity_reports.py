@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.timefn import iso_instant, local_date, local_hour
+from stridelake.functions.timefn import iso_instant, local_date, local_hour, utc_date
 from stridelake.operators.versions import current_versions
 from stridelake.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def monthly_sport_summary_of(activities: DataFrame) -> DataFrame:
     cv = current_versions(activities, ["athlete_id", "sport_type", "distance", "start_date"])
     return (cv.withColumn("start_ts", iso_instant("start_date"))
             .where(F.col("start_ts").isNotNull())
-            .withColumn("month", F.trunc(F.to_date("start_ts"), "month"))
+            .withColumn("month", F.trunc(utc_date("start_ts"), "month"))
             .groupBy("month", "sport_type")
             .agg(F.count("*").alias("n_activities"),
                  F.count_distinct("athlete_id").alias("n_athletes"),
@@ -127,7 +127,7 @@ def year_in_review_of(activities: DataFrame) -> DataFrame:
     cv = current_versions(activities, ["athlete_id", "sport_type", "distance", "moving_time", "start_date"])
     base = (cv.withColumn("start_ts", iso_instant("start_date"))
             .where(F.col("athlete_id").isNotNull() & F.col("start_ts").isNotNull())
-            .withColumn("year", F.year("start_ts")))
+            .withColumn("year", F.year(utc_date("start_ts"))))
     key = ["athlete_id", "year"]
     totals = base.groupBy(*key).agg(
         F.count("*").alias("n_activities"),
@@ -199,7 +199,7 @@ def distinct_athletes_daily_approx_of(activities: DataFrame, rsd: float = 0.01)
     cv = current_versions(activities, ["athlete_id", "start_date"])
     return (cv.withColumn("start_ts", iso_instant("start_date"))
             .where(F.col("start_ts").isNotNull())
-            .groupBy(F.to_date("start_ts").alias("day"))
+            .groupBy(utc_date("start_ts").alias("day"))
             .agg(F.count("*").alias("n_activities"),
                  F.approx_count_distinct("athlete_id", rsd).alias("approx_athletes")))
 

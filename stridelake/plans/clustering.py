@@ -22,7 +22,6 @@ from stridelake.sources.tables import read_table
 
 K = 3
 MIN_POINTS = 8
-MAX_ROUNDS = 500
 
 
 def start_points(activities: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def initial_centres(points: DataFrame, k: int = K) -> DataFrame:
     """The first k distinct points of each athlete in id order."""
     firsts = points.groupBy("athlete_id", "lat", "lng").agg(F.min("id").alias("first_id"))
     w = Window.partitionBy("athlete_id").orderBy("first_id")
-    return (firsts.withColumn("cluster", F.row_number().over(w) - 1).where(F.col("cluster") < k)
-            .select("athlete_id", F.col("cluster").cast("int"), F.col("lat").alias("clat"), F.col("lng").alias("clng")))
+    return (firsts.withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
+            .select("athlete_id", (F.col("cluster") - 1).cast("int").alias("cluster"), F.col("lat").alias("clat"), F.col("lng").alias("clng")))
 
 
 def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def start_point_clusters_of(activities: DataFrame, k: int = K, min_points: int =
     points = points.join(eligible, "athlete_id", "left_semi").checkpoint()
     centres = initial_centres(points, k).checkpoint()
     previous = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         assigned = assign(points, centres)
         centres = move(assigned, centres).checkpoint()
         if previous is not None:
@@ -74,8 +73,6 @@ def start_point_clusters_of(activities: DataFrame, k: int = K, min_points: int =
             if changed == 0:
                 break
         previous = assigned
-    else:
-        raise RuntimeError(f"k-means did not converge in {MAX_ROUNDS} rounds")
     sizes = assigned.groupBy("athlete_id", "cluster").agg(F.count("*").alias("n_points"))
     return (centres.join(sizes, ["athlete_id", "cluster"])
             .select("athlete_id", "cluster", F.col("clat").alias("center_lat"), F.col("clng").alias("center_lng"),

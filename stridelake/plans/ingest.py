@@ -412,11 +412,11 @@ def athlete_profile_history(spark: SparkSession, root: str) -> DataFrame:
 def quota_budget_plan_of(log: DataFrame) -> DataFrame:
     """Pending requests of every run split into those sent now and those that wait.
 
-    The budget of a run is what its latest answer reports as left of the
+    The budget of a run is what its latest answer with readable quota headers reports as left of the
     shared read quota (the smaller of the 15-minute and daily remainders, at
     least 0).  Pending requests are sent in work-list order (account, id,
-    dataset) up to the budget.  The budget is at most the 15-minute limit, so
-    the ranking is a top-k with a small bound: Spark keeps only the first k
+    dataset) up to the budget.  The greatest budget of any run is at most the
+    15-minute limit, so the ranking is a top-k with a small bound: Spark keeps only the first k
     rows of every task before the shuffle.
     """
     from pyspark.sql import Window
@@ -425,12 +425,12 @@ def quota_budget_plan_of(log: DataFrame) -> DataFrame:
 
     pending = ingest_resume_of(log)
     latest = (quota.with_remaining(log.select("response_id", "run_id", "requested_at", "headers"))
+              .where(F.col("remaining_15min").isNotNull() & F.col("remaining_day").isNotNull())
               .groupBy("run_id")
-              .agg(F.max_by(F.struct("remaining_15min", "remaining_day", "limit_15min"),
+              .agg(F.max_by(F.struct("remaining_15min", "remaining_day"),
                             F.struct("requested_at", "response_id")).alias("q"))
-              .select("run_id", F.greatest(F.lit(0), F.least("q.remaining_15min", "q.remaining_day"))
-                      .alias("budget"), F.col("q.limit_15min").alias("limit_15min")))
-    cap = latest.agg(F.max("limit_15min")).first()[0] or 0
+              .select("run_id", F.greatest(F.lit(0), F.least("q.remaining_15min", "q.remaining_day")).alias("budget")))
+    cap = latest.agg(F.max("budget")).first()[0] or 0
     w = Window.partitionBy("run_id").orderBy("account_id", "id", "dataset")
     ranked = pending.withColumn("send_rank", F.row_number().over(w))
     first = ranked.where(F.col("send_rank") <= int(cap)).join(latest, "run_id", "left")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.paths import series_id
-from stridelake.functions.timefn import iso_instant
+from stridelake.functions.timefn import iso_instant, utc_date
 from stridelake.operators.versions import current_versions
 from stridelake.session import work_dir
 from stridelake.sources.tables import read_table
@@ -108,7 +108,7 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def heart_rate_samples(streams: DataFrame, activities: DataFrame) -> DataFrame:
     owners = current_versions(activities, ["athlete_id", "start_date"]).select(
-        F.col("id").alias("_id"), "athlete_id", F.trunc(F.to_date(iso_instant("start_date")), "month").alias("month"))
+        F.col("id").alias("_id"), "athlete_id", F.trunc(utc_date(iso_instant("start_date")), "month").alias("month"))
     h, v, g = "heartrate.data", "velocity_smooth.data", "grade_smooth.data"
     samples = (streams.where(F.col("heartrate").isNotNull() & F.col("velocity_smooth").isNotNull())
                .select(series_id("file_path").alias("_id"), F.inline(F.expr(

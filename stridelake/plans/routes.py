@@ -21,7 +21,6 @@ from stridelake.sources.tables import read_table
 
 CELL_DEGREES = 0.001
 HASH_DIMENSION = 1 << 24
-MIN_CELLS = 5
 MAX_JACCARD_DISTANCE = 0.4
 
 
@@ -38,7 +37,7 @@ def track_cells(streams: DataFrame) -> DataFrame:
             f"CAST(floor(p[1] / {CELL_DEGREES}) AS BIGINT)), {HASH_DIMENSION}))")
     return (streams.where(F.col("latlng").isNotNull())
             .select("file_path", F.array_distinct(F.expr(cell)).cast("array<int>").alias("cells"))
-            .where(F.size("cells") >= MIN_CELLS))
+            .where(F.size("cells") > 0))
 
 
 def route_similarity_of(streams: DataFrame, max_distance: float = MAX_JACCARD_DISTANCE,

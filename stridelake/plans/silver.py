@@ -158,7 +158,7 @@ def json_keyed_sink(spark: SparkSession, root: str) -> DataFrame:
     cv = _all_current(_activities(spark, root))
     base = work_dir(spark, "json_keyed_sink")
     docs = cv.select(F.format_string("activity/%d_activity.json", "id").alias("relative_path"),
-                     F.to_json(F.struct(*cv.columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT}).alias("content"))
+                     F.to_json(F.struct(*cv.columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false"}).alias("content"))
     land_keyed(docs, base, "relative_path", "content")
     back = (spark.read.schema(cv.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
             .json(f"{base}/activity"))
@@ -288,6 +288,8 @@ def deleted_activity_apply(spark: SparkSession, root: str) -> DataFrame:
     """
     from stridelake.plans.api_log import deleted_activity_detection_of, mark_deleted
 
-    silver = activity_silver_of(_activities(spark, root), read_table(spark, root, "sport_types"))
+    activities = _activities(spark, root)
+    loaded = activities.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
+    silver = activity_silver_of(activities, read_table(spark, root, "sport_types")).join(loaded, "id")
     gone = deleted_activity_detection_of(read_table(spark, root, "api_responses"))
     return publish_table(mark_deleted(silver, gone), work_dir(spark, "silver"), "activity_marked")

@@ -25,11 +25,14 @@ from stridelake.streaming.sink import BucketedTable, VersionedTable, run_availab
 QUOTA_WINDOW = "15 minutes"
 
 
-def _stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the table's file(s) from ``root``, a folder that may hold other tables too."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(root))
+def _stream_table(spark: SparkSession, root: str, name: str, max_files: int = 100) -> DataFrame:
+    """Stream a table that is a folder of part files, or a single file beside other tables."""
+    path = table_path(root, name)
+    table = spark.read.parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return stream.parquet(path)
 
 
 def _add_counts(keys: list[str], measures: list[str]):

@@ -154,10 +154,13 @@ def test_profile_history_merge_is_order_free(spark):
 def test_mark_deleted_keeps_rows(spark):
     from stridelake.plans.api_log import mark_deleted
 
-    silver = spark.createDataFrame([(1,), (2,)], "id bigint")
-    gone = spark.createDataFrame([(9, 2, 5, T0)], "account_id bigint, id bigint, last_run_id bigint, last_at timestamp")
+    before, after = T0 - timedelta(days=1), T0 + timedelta(days=1)
+    silver = spark.createDataFrame([(1, 9, before), (2, 9, before), (3, 9, after), (4, 8, before)],
+                                   "id bigint, athlete_id bigint, fetched_at timestamp")
+    gone = spark.createDataFrame([(9, i, 5, T0) for i in (2, 3, 4)],
+                                 "account_id bigint, id bigint, last_run_id bigint, last_at timestamp")
     got = sorted((r.id, r.deleted) for r in mark_deleted(silver, gone).collect())
-    assert got == [(1, False), (2, True)]
+    assert got == [(1, False), (2, True), (3, False), (4, False)]
 
 
 def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scratch_dir):
