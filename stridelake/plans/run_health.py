@@ -18,7 +18,7 @@ from stridelake.sources.tables import read_table
 
 
 def run_health_report_of(log: DataFrame) -> DataFrame:
-    requests = (final_attempts(log).groupBy("run_id")
+    requests = (final_attempts(log, body=False).groupBy("run_id")
                 .agg(F.count("*").alias("n_requests"),
                      F.sum(F.col("attempts") - 1).cast("bigint").alias("n_retries"),
                      F.count(F.when(~F.col("status").between(200, 299), 1)).alias("n_failed_final"),
