@@ -21,6 +21,7 @@ from stridelake.functions.timefn import iso_instant
 from stridelake.operators.listing import RUN_KEY, ListingWalk, response_bodies, walk_listing, worklists
 from stridelake.session import work_dir
 from stridelake.sinks.landing import land_jsonl, land_keyed
+from stridelake.sinks.tables import name_for, publish_table, published
 from stridelake.sources.tables import read_table
 
 PROFILE_ENDPOINT = "/athlete"
@@ -399,12 +400,11 @@ def athlete_profile_history_of(log: DataFrame) -> DataFrame:
 
 
 def athlete_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the profile versions of the log into the history table and return its validity view."""
-    from stridelake.sinks.tables import publish_table
-
-    versions = publish_table(profile_versions(read_table(spark, root, "api_responses")),
-                             work_dir(spark, "silver"), "athlete_profile_versions")
-    return profile_history(versions)
+    """Merge the log's profile versions into the history kept for this data root; return its validity view."""
+    name = name_for(root, "athlete_profile_versions")
+    seen = profile_versions(read_table(spark, root, "api_responses"))
+    history = published(spark, "silver", name)
+    return profile_history(publish_table(merge_profile_versions(history, seen) if history else seen, "silver", name))
 
 
 # --- quota-capped dispatch ----------------------------------------------------------

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import jsonfn
 from stridelake.operators.listing import LISTING_ENDPOINT
-from stridelake.session import work_dir
 from stridelake.sinks.tables import publish_table
 from stridelake.sources.tables import read_table
 
@@ -55,9 +54,8 @@ def resumed_run_counts_of(original: DataFrame, resumed: DataFrame, items: DataFr
 def resumed_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Compare both logs; what the resumed download lost is published as a table to fetch again."""
     original, resumed = (read_table(spark, root, t) for t in ("api_responses", "resumed_responses"))
-    base = work_dir(spark, "resumed_runs")
-    items = publish_table(compared_items(original, resumed), base, "compared_items")
-    publish_table(items.where("in_original and not in_resumed").select(*KEY, "item"), base, "lost_items")
+    items = publish_table(compared_items(original, resumed), "raw", "compared_items")
+    publish_table(items.where("in_original and not in_resumed").select(*KEY, "item"), "raw", "lost_items")
     return resumed_run_counts_of(original, resumed, items)
 
 

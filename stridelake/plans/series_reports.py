@@ -16,7 +16,6 @@ from stridelake.functions.geo import MERCATOR_MAX_LAT, haversine_sql, tile_xy, v
 from stridelake.functions.paths import series_id, series_id_text
 from stridelake.operators.series import CHANNEL_TYPES, expr, positions, valid_points_sql
 from stridelake.operators.versions import current_versions
-from stridelake.session import work_dir
 from stridelake.sinks.tables import publish_table
 from stridelake.sources.tables import read_table
 
@@ -80,7 +79,7 @@ def valid_series(streams: DataFrame, lengths: DataFrame) -> DataFrame:
 def stream_channel_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Validate channel lengths and write the invalid files to a quarantine table."""
     out = stream_channel_lengths_of(_streams(spark, root)).cache()
-    publish_table(out.where(~F.col("valid")), work_dir(spark, "quarantine"), "series_lengths")
+    publish_table(out.where(~F.col("valid")), "quarantine", "series_lengths")
     return out
 
 
@@ -100,7 +99,7 @@ def stream_samples_of(streams: DataFrame) -> DataFrame:
 def stream_samples(spark: SparkSession, root: str) -> DataFrame:
     """Publish the silver sample table and return it."""
     samples = stream_samples_of(_streams(spark, root))
-    return publish_table(samples, work_dir(spark, "stream_samples"), "samples")
+    return publish_table(samples, "silver", "stream_samples")
 
 
 # --- single-file metrics ------------------------------------------------------------

@@ -17,7 +17,7 @@ from stridelake.operators.series import CHANNEL_TYPES
 from stridelake.operators.versions import current_versions
 from stridelake.session import work_dir
 from stridelake.sinks.landing import land_jsonl, land_keyed
-from stridelake.sinks.tables import publish_table
+from stridelake.sinks.tables import name_for, publish_table, published
 from stridelake.sources.tables import read_table
 
 # Text form of instants in landed JSON: microseconds and an explicit offset, so a reread is exact.
@@ -57,10 +57,10 @@ def athlete_activity_sample_counts(spark: SparkSession, root: str) -> DataFrame:
     land_jsonl(streams, f"{base}/landing/streams")
     reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     bronze_activity = publish_table(reader.schema(activities.schema).json(f"{base}/landing/activities"),
-                                    f"{base}/tables", "activity")
+                                    "bronze", "activity")
     bronze_stream = publish_table(reader.schema(streams.schema).json(f"{base}/landing/streams")
                                   .withColumn("id", F.regexp_extract("file_path", r"([0-9]+)_streams\.json$", 1)),
-                                  f"{base}/tables", "stream")
+                                  "bronze", "stream")
     return sample_counts_of(bronze_activity, bronze_stream)
 
 
@@ -77,7 +77,7 @@ def activity_silver_of(activities: DataFrame, sport_types: DataFrame) -> DataFra
 
 def activity_silver(spark: SparkSession, root: str) -> DataFrame:
     out = activity_silver_of(_activities(spark, root), read_table(spark, root, "sport_types"))
-    return publish_table(out, work_dir(spark, "silver"), "activity")
+    return publish_table(out, "silver", "activity")
 
 
 def _clean_text(col: str):
@@ -102,7 +102,7 @@ def athlete_silver_of(athletes: DataFrame) -> DataFrame:
 
 def athlete_silver(spark: SparkSession, root: str) -> DataFrame:
     out = athlete_silver_of(read_table(spark, root, "athletes"))
-    return publish_table(out, work_dir(spark, "silver"), "athlete")
+    return publish_table(out, "silver", "athlete")
 
 
 # --- merge by key ----------------------------------------------------------------------
@@ -136,10 +136,10 @@ def upsert_view(state: DataFrame) -> DataFrame:
 
 
 def activity_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every loaded activity document into the silver activity state table."""
-    state = merge_activity_versions(None, _activities(spark, root))
-    published = publish_table(state, work_dir(spark, "silver"), "activity_state")
-    return upsert_view(published)
+    """Merge every loaded activity document into the silver activity state kept for this data root."""
+    name = name_for(root, "activity_state")
+    state = merge_activity_versions(published(spark, "silver", name), _activities(spark, root))
+    return upsert_view(publish_table(state, "silver", name))
 
 
 # --- sinks ----------------------------------------------------------------------------
@@ -169,11 +169,10 @@ def json_keyed_sink(spark: SparkSession, root: str) -> DataFrame:
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Publish all loads, then replace them by current versions with a new column; return the result."""
     activities = _activities(spark, root)
-    base = work_dir(spark, "table_overwrite")
-    publish_table(activities.select("id", "athlete_id", "fetched_at"), base, "activity")
+    publish_table(activities.select("id", "athlete_id", "fetched_at"), "silver", "activity_load")
     counts = activities.groupBy("id").agg(F.count_distinct("fetched_at").alias("n_versions"))
     second = current_versions(activities, ["athlete_id"]).join(counts, "id")
-    return publish_table(second.select("id", "athlete_id", "fetched_at", "n_versions"), base, "activity")
+    return publish_table(second.select("id", "athlete_id", "fetched_at", "n_versions"), "silver", "activity_load")
 
 
 def request_table_of(activities: DataFrame) -> DataFrame:
@@ -292,4 +291,4 @@ def deleted_activity_apply(spark: SparkSession, root: str) -> DataFrame:
     loaded = activities.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
     silver = activity_silver_of(activities, read_table(spark, root, "sport_types")).join(loaded, "id")
     gone = deleted_activity_detection_of(read_table(spark, root, "api_responses"))
-    return publish_table(mark_deleted(silver, gone), work_dir(spark, "silver"), "activity_marked")
+    return publish_table(mark_deleted(silver, gone), "silver", "activity_marked")

@@ -1,58 +1,48 @@
-"""Publishing tables by whole replacement without a transactional format.
+"""Publishing tables by whole replacement, under a name that later queries can use.
 
-Each publication writes a complete new version folder; only after the write
-succeeded does the pointer file (replaced atomically) and the session view
-move to it.  A failed write leaves the previous version readable, and a new
-schema simply comes with the new version.  Old versions stay on disk until a
-retention job removes them.
+Every publication writes a complete new version as a catalog table; only after
+that write succeeded does the view ``<layer schema>.<name>`` move to it.  A
+failed write leaves the previous version readable, and a new schema simply
+comes with the new version.  Old versions stay until a retention job drops them.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+PREFIX = "stridelake"
 
 
-def _local(path: str) -> str:
-    return path.replace("file:", "", 1)
+def table_name(layer: str, name: str) -> str:
+    """The full name under which table ``name`` of a layer (bronze, silver, gold, ...) is published."""
+    return f"`{PREFIX}_{layer}`.`{name}`"
 
 
-def current_version(root: str, name: str) -> str | None:
-    pointer = os.path.join(_local(root), name, POINTER)
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        return fh.read().strip() or None
+def publish_table(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace table ``name`` of ``layer`` by ``df`` and return the published version."""
+    spark = df.sparkSession
+    ensure_layers(spark, PREFIX, (layer,))
+    version = table_name(layer, f"{name}_{uuid.uuid4().hex}")
+    df.write.format("parquet").saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {table_name(layer, name)} AS SELECT * FROM {version}")
+    return spark.table(version)
 
 
-def publish_table(df: DataFrame, root: str, name: str, view: str | None = None) -> DataFrame:
-    """Replace table ``name`` under ``root`` by ``df`` and return the published table."""
-    spark = df.sparkSession
-    version = os.path.join(_local(root), name, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(version)
-    pointer_dir = os.path.join(_local(root), name)
-    tmp = os.path.join(pointer_dir, f".{POINTER}.{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(version)
-    os.replace(tmp, os.path.join(pointer_dir, POINTER))
-    return read_published(spark, root, name, view)
-
-
-def read_published(spark: SparkSession, root: str, name: str, view: str | None = None) -> DataFrame:
-    version = current_version(root, name)
-    if version is None:
-        raise FileNotFoundError(f"table {name} has not been published under {root}")
-    table = spark.read.parquet(version)
-    if view:
-        table.createOrReplaceTempView(view)
-    return table
-
-
-def ensure_layers(spark: SparkSession, prefix: str, layers=("raw", "bronze", "silver", "gold")) -> list[str]:
+def published(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+    """The current version of a published table, or None before its first publication."""
+    full = table_name(layer, name)
+    return spark.table(full) if spark.catalog.tableExists(full) else None
+
+
+def name_for(root: str, name: str) -> str:
+    """A table name of its own for each data root, for tables that are merged into and not replaced."""
+    return f"{name}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
+def ensure_layers(spark: SparkSession, prefix: str = PREFIX, layers=("raw", "bronze", "silver", "gold")) -> list[str]:
     """Create the layer schemas if missing; running it again changes nothing."""
     names = [f"{prefix}_{layer}" for layer in layers]
     for name in names:

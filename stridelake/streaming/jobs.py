@@ -10,17 +10,15 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stridelake.operators.series import CHANNEL_TYPES, positions
 from stridelake.plans.bronze import series_rows
-from stridelake.plans.silver import merge_activity_versions
+from stridelake.plans.silver import UPSERT_COLUMNS, merge_activity_versions, upsert_view
 from stridelake.session import work_dir
 from stridelake.sources.tables import table_path
-from stridelake.streaming.sink import BucketedTable, VersionedTable, run_available
+from stridelake.streaming.sink import append_once, appended, run_available
 
 QUOTA_WINDOW = "15 minutes"
 
@@ -35,106 +33,72 @@ def _stream_table(spark: SparkSession, root: str, name: str, max_files: int = 10
     return stream.parquet(path)
 
 
-def _add_counts(keys: list[str], measures: list[str]):
-    def merge(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-        batch = delta.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-        rows = batch if current is None else current.unionByName(batch)
-        return rows.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    return merge
-
-
 # --- quota monitor ---------------------------------------------------------------
 
 def start_quota_monitor(log_stream: DataFrame, folder: str):
-    """Per run and 15-minute window: attempts and throttled answers, each response counted once."""
-    table = VersionedTable(f"{folder}/table", _add_counts(["run_id", "window_start"], ["n_attempts", "n_throttled"]))
-    deltas = (log_stream.dropDuplicates(["response_id"])
-              .select("run_id", F.window("requested_at", QUOTA_WINDOW).start.alias("window_start"),
-                      F.lit(1).alias("n_attempts"), (F.col("status") == 429).cast("int").alias("n_throttled")))
-    writer = (deltas.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(table.apply))
-    return table, writer
+    """Append every attempt once, with its run, 15-minute window and whether it was throttled."""
+    attempts = log_stream.select("response_id", "run_id", F.window("requested_at", QUOTA_WINDOW).start.alias("window_start"),
+                                 F.coalesce(F.col("status") == 429, F.lit(False)).alias("throttled"))
+    return append_once(attempts, folder, ["response_id"])
+
+
+def quota_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and throttled answers per run and 15-minute window."""
+    attempts = appended(spark, folder, "response_id bigint, run_id bigint, window_start timestamp, throttled boolean")
+    return (attempts.groupBy("run_id", "window_start")
+            .agg(F.count("*").alias("n_attempts"), F.count_if("throttled").alias("n_throttled")))
 
 
 def quota_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    table, writer = start_quota_monitor(_stream_table(spark, root, "api_responses"),
-                                        work_dir(spark, "quota_monitor_stream"))
-    run_available(writer)
-    return table.current(spark)
+    folder = work_dir(spark, "quota_monitor_stream")
+    run_available(start_quota_monitor(_stream_table(spark, root, "api_responses"), folder))
+    return quota_windows(spark, folder)
 
 
 # --- activity upsert -------------------------------------------------------------
 
-def start_activity_upsert(activity_stream: DataFrame, folder: str, n_buckets: int = 64):
-    """Merge activity documents into the silver state as they arrive; replays change nothing.
+LOAD_SCHEMA = ("id bigint, athlete_id bigint, name string, sport_type string, commute boolean, fetched_at timestamp")
+
 
-    The state is bucketed by activity id, so a micro-batch rewrites only the
-    buckets holding the ids it brings.
-    """
-    table = BucketedTable(f"{folder}/table", "id", merge_activity_versions, n_buckets)
-    writer = (activity_stream.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(table.apply))
-    return table, writer
+def start_activity_upsert(activity_stream: DataFrame, folder: str):
+    """Append every load of an activity once; the newest wins when the table is read."""
+    loads = activity_stream.where(F.col("id").isNotNull()).select("id", *UPSERT_COLUMNS, "fetched_at")
+    return append_once(loads, folder, ["id", "fetched_at"])
+
+
+def upserted_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per activity: its newest load and how many there were."""
+    return upsert_view(merge_activity_versions(None, appended(spark, folder, LOAD_SCHEMA)))
 
 
 def activity_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    table, writer = start_activity_upsert(_stream_table(spark, root, "activities"),
-                                          work_dir(spark, "activity_upsert_stream"))
-    run_available(writer)
-    return table.current(spark).select("id", "athlete_id", "name", "commute", "fetched_at",
-                                       F.size("versions").cast("bigint").alias("n_versions"))
+    folder = work_dir(spark, "activity_upsert_stream")
+    run_available(start_activity_upsert(_stream_table(spark, root, "activities"), folder))
+    return upserted_activities(spark, folder).select("id", "athlete_id", "name", "commute", "fetched_at", "n_versions")
 
 
 # --- hourly loads ----------------------------------------------------------------
 
-HOURLY_DELTA_SCHEMA = "hour_start timestamp, n_docs bigint, n_new_ids bigint"
-ID_STATE_SCHEMA = "first_fetched_at timestamp, seen array<timestamp>"
-
-
-def _hour(ts: pd.Timestamp) -> pd.Timestamp:
-    return ts.floor("h")
-
-
-def _id_loads(key, batches, state):
-    """Per activity id: emit +1 document per new fetched_at and move the id's first-load hour."""
-    first, seen = (state.get if state.exists else (None, []))
-    seen = set(pd.Timestamp(s) for s in seen)
-    first = pd.Timestamp(first) if first is not None else None
-    out = []
-    for pdf in batches:
-        for ts in pd.to_datetime(pdf["fetched_at"]).unique():
-            ts = pd.Timestamp(ts)
-            if ts in seen:
-                continue
-            seen.add(ts)
-            out.append((_hour(ts), 1, 0))
-            if first is None or ts < first:
-                if first is not None:
-                    out.append((_hour(first), 0, -1))
-                out.append((_hour(ts), 0, 1))
-                first = ts
-    state.update((first.to_pydatetime(), [s.to_pydatetime() for s in sorted(seen)]))
-    if out:
-        yield pd.DataFrame(out, columns=["hour_start", "n_docs", "n_new_ids"])
+def start_hourly_loads(activity_stream: DataFrame, folder: str):
+    """Append the id and load time of every activity document once."""
+    return append_once(activity_stream.where("id is not null and fetched_at is not null").select("id", "fetched_at"), folder,
+                       ["id", "fetched_at"])
 
 
-def start_hourly_loads(activity_stream: DataFrame, folder: str):
-    """Documents loaded and new ids per UTC hour of load time."""
-    table = VersionedTable(f"{folder}/table", _add_counts(["hour_start"], ["n_docs", "n_new_ids"]))
-    deltas = (activity_stream.where(F.col("id").isNotNull()).select("id", "fetched_at")
-              .groupBy("id")
-              .applyInPandasWithState(_id_loads, HOURLY_DELTA_SCHEMA, ID_STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    writer = (deltas.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(table.apply))
-    return table, writer
+def hourly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents loaded, and ids loaded for the first time, per UTC hour."""
+    loads = appended(spark, folder, "id bigint, fetched_at timestamp")
+    first = loads.groupBy("id").agg(F.min("fetched_at").alias("fetched_at"))
+    rows = loads.select("fetched_at", F.lit(1).alias("doc"), F.lit(0).alias("new")).union(
+        first.select("fetched_at", F.lit(0), F.lit(1)))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
+    return rows.groupBy(hour.alias("hour_start")).agg(F.sum("doc").alias("n_docs"), F.sum("new").alias("n_new_ids"))
 
 
 def hourly_load_stream(spark: SparkSession, root: str) -> DataFrame:
-    table, writer = start_hourly_loads(_stream_table(spark, root, "activities"),
-                                       work_dir(spark, "hourly_load_stream"))
-    run_available(writer)
-    return table.current(spark).where((F.col("n_docs") > 0) | (F.col("n_new_ids") > 0))
+    folder = work_dir(spark, "hourly_load_stream")
+    run_available(start_hourly_loads(_stream_table(spark, root, "activities"), folder))
+    return hourly_loads(spark, folder)
 
 
 # --- series minutes --------------------------------------------------------------
@@ -178,8 +142,7 @@ def start_incremental_series_load(spark: SparkSession, landing_root: str, folder
              .text(landing_root, wholetext=True, pathGlobFilter="*.json")
              .select(F.col("_metadata.file_path").alias("_source"), "value"))
     rows = series_rows(texts, landing_root).drop("channels")
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/table"))
+    return append_once(rows, folder)
 
 
 def read_series_table(spark: SparkSession, folder: str) -> DataFrame:

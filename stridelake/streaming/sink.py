@@ -1,58 +1,32 @@
-"""A table updated once per micro-batch, exactly once across restarts.
+"""Spark's own file sink for streams whose table is merged when it is read.
 
-The table lives in version folders; a small pointer file names the current
-version and the last batch applied.  A batch whose id is not newer than that
-is a replay after a restart and is skipped; otherwise the batch is merged
-with the current contents into a new version and the pointer is switched
-atomically.  A crash before the switch leaves the previous version current,
-and the replayed batch is applied again from it.
+The sink commits each micro-batch once, whatever restarts happen, so rows are
+only ever appended.  Jobs drop repeated rows before the sink and combine what
+is left when reading, which needs no order of arrival and rewrites nothing.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-STATE = "_STATE.json"
-
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _local(path: str) -> str:
-    return path.replace("file:", "", 1)
 
+def append_once(rows: DataFrame, folder: str, key: list[str] | None = None):
+    """A stream writer appending ``rows`` to the table in ``folder``, each ``key`` once over all batches.
 
-class VersionedTable:
-    def __init__(self, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.root = _local(root)
-        self.merge = merge
-
-    def _state(self) -> dict:
-        path = os.path.join(self.root, STATE)
-        if not os.path.exists(path):
-            return {"batch_id": -1, "version": None}
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
+    No row is ever too late, so the keys seen are kept for good, on disk rather than on the heap.
+    """
+    if key:
+        rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        rows = rows.dropDuplicates(key)
+    return (rows.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/table"))
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        version = self._state()["version"]
-        return spark.read.parquet(version) if version else None
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        state = self._state()
-        if batch_id <= state["batch_id"]:
-            return
-        spark = batch.sparkSession
-        merged = self.merge(self.current(spark), batch)
-        version = os.path.join(self.root, f"v-{batch_id:010d}-{uuid.uuid4().hex}")
-        merged.write.parquet(version)
-        os.makedirs(self.root, exist_ok=True)
-        tmp = os.path.join(self.root, f".{STATE}.{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump({"batch_id": batch_id, "version": version}, fh)
-        os.replace(tmp, os.path.join(self.root, STATE))
+def appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The committed rows of the table in ``folder``."""
+    return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
 def run_available(stream_writer, timeout_s: float | None = None):
@@ -62,65 +36,3 @@ def run_available(stream_writer, timeout_s: float | None = None):
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-class BucketedTable:
-    """A keyed table updated per micro-batch by rewriting only the hash buckets the batch touches.
-
-    Rows live in ``n_buckets`` buckets by a hash of ``key``; the state file
-    maps each bucket to the folder holding its current rows.  Applying a
-    batch reads the touched buckets only, merges them with the batch, writes
-    them as one new folder partitioned by bucket and switches those buckets
-    in the state file atomically.  Batches already applied are skipped, so a
-    replay after a restart changes nothing.  ``merge`` must combine rows per
-    key (so buckets are independent).
-    """
-
-    def __init__(self, root: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                 n_buckets: int = 64):
-        self.root = _local(root)
-        self.key = key
-        self.merge = merge
-        self.n_buckets = n_buckets
-
-    def _state(self) -> dict:
-        path = os.path.join(self.root, STATE)
-        if not os.path.exists(path):
-            return {"batch_id": -1, "buckets": {}}
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int"))
-
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        paths = list(self._state()["buckets"].values())
-        return spark.read.parquet(*paths) if paths else None
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        state = self._state()
-        if batch_id <= state["batch_id"]:
-            return
-        spark = batch.sparkSession
-        tagged = self._bucket(batch).persist()
-        try:
-            touched = sorted(r[0] for r in tagged.select("_bucket").distinct().collect())
-            old = [state["buckets"][str(b)] for b in touched if str(b) in state["buckets"]]
-            existing = spark.read.parquet(*old) if old else None
-            merged = self._bucket(self.merge(existing, tagged.drop("_bucket")))
-            version = os.path.join(self.root, f"v-{batch_id:010d}-{uuid.uuid4().hex}")
-            merged.write.partitionBy("_bucket").parquet(version)
-        finally:
-            tagged.unpersist()
-        buckets = dict(state["buckets"])
-        for b in touched:
-            folder = os.path.join(version, f"_bucket={b}")
-            if os.path.isdir(folder):
-                buckets[str(b)] = folder
-        os.makedirs(self.root, exist_ok=True)
-        tmp = os.path.join(self.root, f".{STATE}.{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump({"batch_id": batch_id, "buckets": buckets}, fh)
-        os.replace(tmp, os.path.join(self.root, STATE))

@@ -38,7 +38,7 @@ def test_bronze_counts_documents_not_elements(spark, tmp_path):
         os.makedirs(tmp_path / "in" / os.path.dirname(name), exist_ok=True)
         (tmp_path / "in" / name).write_text(text)
     counts = {r.table_name: (r.n_rows, r.n_corrupt) for r in
-              bronze_refresh_of(spark, str(tmp_path / "in"), str(tmp_path / "tables")).collect()}
+              bronze_refresh_of(spark, str(tmp_path / "in")).collect()}
     assert counts == {"athlete": (1, 0), "activity_summary": (2, 0), "activity": (3, 1), "stream": (0, 0)}
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stridelake.plans import activity_reports as ar
 from stridelake.plans.silver import merge_activity_versions, upsert_view
 from stridelake.sinks.landing import land_keyed
-from stridelake.sinks.tables import publish_table, read_published
-from stridelake.streaming.jobs import start_activity_upsert, start_hourly_loads
+from stridelake.sinks.tables import publish_table, table_name
+from stridelake.streaming.jobs import (hourly_loads, quota_windows, start_activity_upsert, start_hourly_loads, start_quota_monitor,
+                                       upserted_activities)
 from stridelake.streaming.sink import run_available
 
 ACT_SCHEMA = ("id bigint, athlete_id bigint, name string, sport_type string, commute boolean, "
@@ -41,17 +42,27 @@ def test_overlapping_pairs_match_brute_force(spark):
     assert got == [(10, 1, 2, 600)]
 
 
-def test_publish_keeps_old_table_when_write_fails(spark, scratch_dir):
-    root = tempfile.mkdtemp(dir=scratch_dir)
-    first = spark.range(3).withColumn("v", F.lit("x"))
-    publish_table(first, root, "t")
+def test_publish_keeps_old_table_when_write_fails(spark):
+    publish_table(spark.range(3).withColumn("v", F.lit("x")), "bronze", "t")
     bad = spark.range(3).withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("boom"))).otherwise("y"))
     with pytest.raises(Exception):
-        publish_table(bad, root, "t")
-    assert sorted(r.id for r in read_published(spark, root, "t").collect()) == [0, 1, 2]
-    second = spark.range(2).withColumn("v", F.lit("z")).withColumn("extra", F.lit(1))
-    published = publish_table(second, root, "t")
-    assert published.columns == ["id", "v", "extra"] and published.count() == 2
+        publish_table(bad, "bronze", "t")
+    by_name = f"SELECT * FROM {table_name('bronze', 't')}"
+    assert sorted(r.id for r in spark.sql(by_name).collect()) == [0, 1, 2]
+    publish_table(spark.range(2).withColumn("v", F.lit("z")).withColumn("extra", F.lit(1)), "bronze", "t")
+    assert spark.sql(by_name).columns == ["id", "v", "extra"] and spark.sql(by_name).count() == 2
+
+
+def test_second_upsert_merges_with_the_first(spark, scratch_dir):
+    from stridelake.plans.silver import activity_upsert
+
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    df = _acts(spark)
+    df.where("id < 3").write.parquet(f"{root}/activities.parquet")
+    assert {r.id for r in activity_upsert(spark, root).collect()} == {1, 2}
+    df.where("id > 1").write.mode("overwrite").parquet(f"{root}/activities.parquet")
+    got = sorted(tuple(r) for r in activity_upsert(spark, root).collect())
+    assert got == sorted(tuple(r) for r in upsert_view(merge_activity_versions(None, df)).collect())
 
 
 def test_keyed_sink_replaces_only_its_own_files(spark, scratch_dir):
@@ -85,32 +96,26 @@ def _stage_batches(spark, df, folder, n):
         df.where(F.col("id") % n == k).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_streaming_upsert_survives_restart(spark, scratch_dir):
-    df = _acts(spark).where(F.col("id").isNotNull())
-    src = tempfile.mkdtemp(dir=scratch_dir)
+def _run_twice(spark, scratch_dir, df, start):
+    """Stream ``df`` in several batches, stop, add every row again and restart from the checkpoint."""
+    src, folder = (tempfile.mkdtemp(dir=scratch_dir) for _ in range(2))
     _stage_batches(spark, df, src, 3)
-    folder = tempfile.mkdtemp(dir=scratch_dir)
-    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    table, writer = start_activity_upsert(stream, folder)
-    run_available(writer)
-    df.write.mode("append").parquet(src)
-    table, writer = start_activity_upsert(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
-                                          .parquet(src), folder)
-    run_available(writer)
-    got = sorted(tuple(r) for r in upsert_view(table.current(spark)).collect())
-    want = sorted(tuple(r) for r in upsert_view(merge_activity_versions(None, df)).collect())
-    assert got == want
-
-
-def test_hourly_loads_count_documents_and_first_loads(spark, scratch_dir):
+    for _ in range(2):
+        run_available(start(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src), folder))
+        df.coalesce(1).write.mode("append").parquet(src)
+    return folder
+
+
+def test_streaming_upsert_survives_restart(spark, scratch_dir):
     df = _acts(spark)
-    src = tempfile.mkdtemp(dir=scratch_dir)
-    _stage_batches(spark, df.where(F.col("id").isNotNull()), src, 2)
-    table, writer = start_hourly_loads(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
-                                       .parquet(src), tempfile.mkdtemp(dir=scratch_dir))
-    run_available(writer)
-    got = {r.hour_start: (r.n_docs, r.n_new_ids) for r in table.current(spark).collect()
-           if r.n_docs or r.n_new_ids}
+    folder = _run_twice(spark, scratch_dir, df, start_activity_upsert)
+    got = sorted(tuple(r) for r in upserted_activities(spark, folder).collect())
+    assert got == sorted(tuple(r) for r in upsert_view(merge_activity_versions(None, df)).collect())
+
+
+def test_hourly_loads_count_documents_and_first_loads_over_a_restart(spark, scratch_dir):
+    folder = _run_twice(spark, scratch_dir, _acts(spark), start_hourly_loads)
+    got = {r.hour_start: (r.n_docs, r.n_new_ids) for r in hourly_loads(spark, folder).collect()}
     assert got == {T0: (5, 5), T0 + timedelta(hours=1): (1, 1), T0 + timedelta(hours=2): (1, 0)}
 
 
@@ -164,8 +169,6 @@ def test_mark_deleted_keeps_rows(spark):
 
 
 def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scratch_dir):
-    from stridelake.streaming.jobs import start_quota_monitor
-
     schema = "response_id bigint, run_id bigint, requested_at timestamp, status int"
     rows = [(i, 1, T0 + timedelta(minutes=7 * i), 429 if i % 4 == 0 else 200) for i in range(1, 13)]
     src = tempfile.mkdtemp(dir=scratch_dir)
@@ -175,34 +178,15 @@ def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scr
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        table, writer = start_quota_monitor(stream, folder)
-        run_available(writer)
-        return table
+        run_available(start_quota_monitor(stream, folder))
 
     run()
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
-    table = run()
-    got = sorted(tuple(r) for r in table.current(spark).collect())
+    run()
+    got = sorted(tuple(r) for r in quota_windows(spark, folder).collect())
     want = {}
     for rid, run_id, at, status in rows:
         start = at.replace(minute=at.minute - at.minute % 15, second=0, microsecond=0)
         n, t = want.get((run_id, start), (0, 0))
         want[(run_id, start)] = (n + 1, t + (status == 429))
     assert got == sorted((k[0], k[1], v[0], v[1]) for k, v in want.items())
-
-
-def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch_dir):
-    from stridelake.streaming.sink import BucketedTable
-
-    table = BucketedTable(tempfile.mkdtemp(dir=scratch_dir), "id", merge_activity_versions, n_buckets=8)
-    df = _acts(spark).where(F.col("id").isNotNull())
-    table.apply(df, 0)
-    before = dict(table._state()["buckets"])
-    table.apply(df.where("id = 3").withColumn("fetched_at", F.lit(T0 + timedelta(days=1))), 1)
-    after = table._state()["buckets"]
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1
-    table.apply(df, 1)
-    assert table._state()["buckets"] == after
-    rows = {r.id: r for r in upsert_view(table.current(spark)).collect()}
-    assert rows[3].n_versions == 2 and len(rows) == 6
