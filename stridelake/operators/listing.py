@@ -31,7 +31,7 @@ SUMMARY_FIELDS = "id bigint, name string, sport_type string, start_date string,
 
 @dataclass
 class ListingWalk:
-    accounts: DataFrame   # run_id, account_id, end_page, complete, n_pages, per_page
+    accounts: DataFrame   # run_id, account_id, end_page, complete, n_pages, per_page, listed_at (of page 1)
     pages: DataFrame      # run_id, account_id, page, n, response_id, offset  (pages before the end)
     records: DataFrame    # run_id, account_id, page, pos, ordinal, record (JSON text), fields
 
@@ -52,9 +52,9 @@ def listing_pages(log: DataFrame) -> DataFrame:
                      "attempt", "requested_at", "response_id", "status",
                      jsonfn.array_length("body").alias("n")))
     return (pages.groupBy(*RUN_KEY, "page")
-            .agg(F.max_by(F.struct("status", "n", "per_page", "response_id"),
+            .agg(F.max_by(F.struct("status", "n", "per_page", "response_id", "requested_at"),
                           F.struct("attempt", "requested_at", "response_id")).alias("p"))
-            .select(*RUN_KEY, "page", "p.status", "p.n", "p.per_page", "p.response_id"))
+            .select(*RUN_KEY, "page", "p.status", "p.n", "p.per_page", "p.response_id", "p.requested_at"))
 
 
 def response_bodies(log: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -72,13 +72,14 @@ def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
     """
     checkpoint_root(log.sparkSession)
     pages = (pages if pages is not None else listing_pages(log)).checkpoint()
-    meta = pages.select(*RUN_KEY, "page", "per_page",
+    meta = pages.select(*RUN_KEY, "page", "per_page", "requested_at",
                         ((F.col("status") == 200) & F.coalesce(F.col("n") > 0, F.lit(False))).alias("ok"),
                         F.coalesce((F.col("status") == 200) & (F.col("n") == 0), F.lit(False)).alias("empty"))
     numbered = meta.where(F.col("page") >= 1)
     summary = meta.groupBy(*RUN_KEY).agg(
         F.min(F.when((F.col("page") >= 1) & ~F.col("ok"), F.col("page"))).alias("first_bad"),
-        F.max(F.when(F.col("page") == 1, F.col("per_page"))).alias("per_page"))
+        F.max(F.when(F.col("page") == 1, F.col("per_page"))).alias("per_page"),
+        F.max(F.when(F.col("page") == 1, F.col("requested_at"))).alias("listed_at"))
     candidates = (numbered.select(*RUN_KEY, (F.col("page") + 1).alias("page"))
                   .unionByName(summary.select(*RUN_KEY, F.lit(1).alias("page"))))
     first_missing = (candidates.join(numbered.select(*RUN_KEY, "page"), [*RUN_KEY, "page"], "left_anti")
@@ -89,7 +90,7 @@ def walk_listing(log: DataFrame, pages: DataFrame | None = None) -> ListingWalk:
                  .withColumn("complete", F.lit(True)))
     acc = (ends.join(end_empty, [*RUN_KEY, "end_page"], "left")
            .select(*RUN_KEY, "end_page", F.coalesce("complete", F.lit(False)).alias("complete"),
-                   (F.col("end_page") - 1).cast("bigint").alias("n_pages"), "per_page"))
+                   (F.col("end_page") - 1).cast("bigint").alias("n_pages"), "per_page", "listed_at"))
     before = (pages.join(ends.select(*RUN_KEY, "end_page"), RUN_KEY)
               .where((F.col("page") >= 1) & (F.col("page") < F.col("end_page")))
               .select(*RUN_KEY, "page", "n", "response_id"))
