@@ -176,46 +176,53 @@ def duplicate_listing_records(spark: SparkSession, root: str) -> DataFrame:
 def activity_detail_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Detail request outcome of every distinct listed id, with fields of landed documents."""
     rp = rp or replay(log)
-    answers = rp.answers(DETAIL_PATTERN, d=jsonfn.fields("body", "sport_type string, distance double"))
+    answers = rp.answers(DETAIL_PATTERN, d=jsonfn.fields("body", "sport_type string, distance double"),
+                         at=F.col("requested_at"))
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
     return out.select(*RUN_KEY, "id", "status", landed.alias("landed"),
                       F.format_string("%d_activity.json", "id").alias("target_file"),
                       F.when(landed, F.col("d.sport_type")).alias("sport_type"),
                       F.when(landed, F.col("d.distance")).alias("distance"),
-                      "response_id")
+                      "response_id", "at")
+
+
+def land_newest(log: DataFrame, fetched: DataFrame, dataset: str, folder: str) -> None:
+    """Land one file per account and id: the newest answer, whichever run received it."""
+    newest = (fetched.where("landed").groupBy("account_id", "target_file")
+              .agg(F.max_by("response_id", F.struct("at", "response_id")).alias("response_id")))
+    documents = with_bodies(log, newest).withColumn(
+        "relative_path", F.format_string(f"%d/{dataset}/%s", "account_id", "target_file"))
+    land_keyed(documents, folder, "relative_path", "body")
 
 
 def activity_detail_fetch(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "api_responses")
     out = activity_detail_fetch_of(log).cache()
-    landed = with_bodies(log, out.where("landed")).withColumn(
-        "relative_path", F.format_string("%d/activity/%s", "account_id", "target_file"))
-    land_keyed(landed, work_dir(spark, "activity_detail_fetch"), "relative_path", "body")
-    return out.drop("response_id")
+    land_newest(log, out, "activity", work_dir(spark, "activity_detail_fetch"))
+    return out.drop("response_id", "at")
 
 
 def activity_stream_fetch_of(log: DataFrame, rp: Replay | None = None) -> DataFrame:
     """Series request outcome of every distinct listed id: channels and sample count when landed."""
     rp = rp or replay(log)
     n_time = jsonfn.array_length(F.get_json_object("body", "$.time.data")).cast("bigint")
-    answers = rp.answers(SERIES_PATTERN, channels=F.array_sort(F.json_object_keys("body")), n_time=n_time)
+    answers = rp.answers(SERIES_PATTERN, channels=F.array_sort(F.json_object_keys("body")), n_time=n_time,
+                         at=F.col("requested_at"))
     out = rp.worklist.join(answers, [*RUN_KEY, "id"], "left")
     landed = _landed()
     return out.select(*RUN_KEY, "id", "status", landed.alias("landed"),
                       F.format_string("%d_streams.json", "id").alias("target_file"),
                       F.when(landed, F.col("channels")).alias("channels"),
                       F.when(landed, F.col("n_time")).alias("n_samples"),
-                      "response_id")
+                      "response_id", "at")
 
 
 def activity_stream_fetch(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "api_responses")
     out = activity_stream_fetch_of(log).cache()
-    landed = with_bodies(log, out.where("landed")).withColumn(
-        "relative_path", F.format_string("%d/streams/%s", "account_id", "target_file"))
-    land_keyed(landed, work_dir(spark, "activity_stream_fetch"), "relative_path", "body")
-    return out.drop("response_id")
+    land_newest(log, out, "streams", work_dir(spark, "activity_stream_fetch"))
+    return out.drop("response_id", "at")
 
 
 # --- whole run ------------------------------------------------------------------

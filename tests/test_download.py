@@ -47,3 +47,19 @@ def test_resumed_download_sends_only_what_is_pending(spark, scratch_dir):
     before = answers.count()
     assert download(accounts, _api(False), folder).count() == before
     assert answers.where("endpoint = '/activities/1'").where("status = 200").first().body == BODY % (1, 1)
+
+
+def test_newest_answer_of_several_runs_is_landed(spark, scratch_dir):
+    from datetime import datetime, timedelta
+
+    from stridelake.plans.ingest import land_newest
+
+    at = datetime(2025, 1, 1)
+    fetched = spark.createDataFrame([(1, 7, "5_activity.json", True, 30, at + timedelta(days=1)), (2, 7, "5_activity.json", True, 40, at),
+                                     (3, 7, "5_activity.json", False, 50, at + timedelta(days=2))],
+                                    "run_id bigint, account_id bigint, target_file string, landed boolean, response_id bigint, at timestamp")
+    log = spark.createDataFrame([(30, "new"), (40, "old"), (50, "failed")], "response_id bigint, body string")
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    land_newest(log, fetched, "activity", folder)
+    with open(f"{folder}/7/activity/5_activity.json") as fh:
+        assert fh.read() == "new"
