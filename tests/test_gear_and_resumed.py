@@ -18,7 +18,6 @@ def test_gear_wear_alerts(spark, scale):
 def test_resumed_run_counts(spark):
     root = data_dir("sf0.01")
     con = duck(root)
-    con.execute(f"CREATE VIEW resumed_responses AS SELECT * FROM read_parquet('{root}/resumed_responses.parquet')")
     got = resumed.resumed_run_counts(spark, root).collect()
     same, a, b = rows_equal(got, con.execute(resumed.RESUMED_RUN_COUNTS_SQL).fetchall())
     assert same, ([x for x in a if x not in b][:4], [x for x in b if x not in a][:4])
