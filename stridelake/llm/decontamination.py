@@ -7,7 +7,7 @@ for stretches dense in benchmark q-grams; only there are q-grams counted per
 passage in overlapping diagonal bands, and only bands that reach the bound are
 aligned.  Neither filter can lose a passage within its edit budget.
 
-Letters A-Z count as lower case and every blank as a space.
+Upper and lower case of a letter count as the same, in every script, and every blank as a space.
 """
 
 from __future__ import annotations
@@ -25,13 +25,32 @@ EDIT_SHARE = 0.05
 BLOCK_CHARS = 4_000_000
 TILE = 64
 SLOTS = 22  # bits of the q-gram presence table
-PLAIN = bytes(32 if i in b"\t\n\v\f\r" else i + 32 if 65 <= i <= 90 else i for i in range(256))
+CASED = 0x1F000  # no letter from here on has a case
 FOUND = "array<struct<item_id:bigint,start:int,end:int,edits:int,shared:int>>"
 
 
-def code_points(text: bytes) -> np.ndarray:
-    """Normalised UTF-8 text as code points, one per character of the original."""
-    return np.frombuffer(text.translate(PLAIN).decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+def plain(char: str) -> str:
+    """What stands for all cases of a letter, or for all blanks; several characters where capitals need them (ß, SS)."""
+    return " " if char in "\t\n\v\f\r" else char.upper().casefold().replace("i\u0307", "i")
+
+
+PLAIN = np.tile(np.arange(0x110000, dtype=np.uint32), (3, 1))  # first, second and third character of the plain form
+WIDTH = np.ones(0x110000, dtype=np.int8)
+for code in range(CASED):
+    form = plain(chr(code))
+    PLAIN[:len(form), code] = [ord(c) for c in form]
+    WIDTH[code] = len(form)
+
+
+def code_points(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised UTF-8 text as code points, and for each the place of its character in the original."""
+    codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+    places, widths = np.arange(len(codes)), WIDTH[codes]
+    if widths.max(initial=1) == 1:
+        return PLAIN[0][codes], places
+    places = np.repeat(places, widths)
+    part = np.arange(len(places)) - (np.cumsum(widths) - widths)[places]
+    return PLAIN[part, codes[places]], places
 
 
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
@@ -72,7 +91,7 @@ class PassageIndex:
     """Q-grams of a block of passages, given as (id, UTF-8 text); shorter than q characters means never found."""
 
     def __init__(self, passages: list[tuple[int, bytes]]) -> None:
-        self.items = [(i, c) for i, c in ((i, code_points(t)) for i, t in passages) if len(c) >= Q]
+        self.items = [(i, c) for i, c in ((i, code_points(t)[0]) for i, t in passages) if len(c) >= Q]
         sizes = np.array([len(c) for _, c in self.items], dtype=np.int64)
         # the budget never exceeds what the lemma can still tell from chance
         self.edits = np.minimum((EDIT_SHARE * sizes).astype(np.int64), (sizes - Q) // Q)
@@ -92,7 +111,7 @@ class PassageIndex:
         """Passages found in a text, with code-point positions and the edits between them."""
         if not text or not self.items:
             return []
-        codes = code_points(text)
+        codes, places = code_points(text)
         hashes = gram_hashes(codes)
         if not len(hashes):
             return []
@@ -122,7 +141,7 @@ class PassageIndex:
                 found[-1] = min(last, one, key=lambda x: x["edits"])
             else:
                 found.append(one)
-        return found
+        return [one | {"start": int(places[one["start"]]), "end": int(places[min(one["end"], len(places)) - 1]) + 1} for one in found]
 
 
 def passage_finders(benchmark: DataFrame) -> list:

@@ -31,6 +31,13 @@ def test_every_passage_within_the_edit_budget_is_found():
         assert found[0]["edits"] <= seed % 11
 
 
+def test_accented_passages_in_capitals_are_found_without_edits():
+    for passage in ("où élève et forêt été à noël, señor añejo", "große straße, größer über öl", "λόγος και ήλιος", "ещё один день"):
+        for one, other in ((passage, passage.upper()), (passage.upper(), passage)):
+            found = PassageIndex([(7, one.encode())]).find(("Weiß " + other + " ß").encode())
+            assert [(f["item_id"], f["start"], f["end"], f["edits"]) for f in found] == [(7, 5, 5 + len(other), 0)]
+
+
 def test_other_text_and_distant_copies_are_left_alone():
     passage = letters(200, 1)
     index = PassageIndex([(7, passage.encode()), (8, b"short")])
