@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 from stridelake.llm.secrets import Automaton, joined, known_spans, redact_secrets, secret_digest, spans
 from tests.llm.conftest import documents
@@ -35,6 +36,19 @@ def test_learnt_formats_find_unlabelled_credentials():
     assert not spans("an extraordinarily-long-word-with-1-digit and 4929963689861572", automata)
 
 
+def test_random_keys_are_found_beside_labelled_ones(spark):
+    random.seed(5)
+    words = "the report of chapter twelve lists every long walk in 2023 with its guide and what they saw on their way home".split()
+    for chars, length, prefix in ((string.ascii_letters + string.digits, 32, ""), (string.ascii_uppercase + string.digits, 32, ""),
+                                  (string.ascii_letters + string.digits, 36, "ghx_")):
+        keys = [prefix + "".join(random.choices(chars, k=length)) for _ in range(240)]
+        texts = [" ".join(random.choices(words, k=30)) + " walks/2023/11/a-long-way-home" for _ in keys]
+        docs = documents(spark, [f"{t} {'token=' if i < 200 else ''}{key}" for i, (t, key) in enumerate(zip(texts, keys))])
+        rows = redact_secrets(docs).orderBy("doc_id").collect()
+        masked = [r.text == f"{t} {'token=' if i < 200 else ''}[SECRET]" for i, (r, t) in enumerate(zip(rows, texts))]
+        assert all(masked[:200]) and sum(masked[200:]) >= 38
+
+
 def test_texts_are_masked(spark, odd_documents, no_documents):
     docs = documents(spark, [f"token = '{ACCESS}' end", "nothing here"]).union(odd_documents)
     clean = redact_secrets(docs)
