@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from stridelake.llm.tool_calls import linked_tool_calls
 
 CALLS = "conv_id bigint, call_id string, turn bigint, tool string, arguments string, follows string"
@@ -33,3 +35,13 @@ def test_faults_are_named(spark):
     assert rows["e"].errors == ["no result", "no place in the order"]
     assert rows["f"].errors == [] and '"early"' in rows["f"].message
     assert linked(spark, [], []) == []
+
+
+def test_repeated_ids_and_results_without_a_call_are_kept(spark):
+    calls = [(1, "a", turn, "find", f'{{"q": "{turn}"}}', "a" if turn > 1 else None) for turn in (1, 3, 5, 6)]
+    results = [(1, "a", 2, "r1"), (1, "a", 7, "r3"), (1, "a", 8, "r5"), (1, "a", 9, "r6"), (1, "a", 10, "r7"), (1, "z", 4, "lost"), (None, "a", 4, "lost")]
+    rows = linked(spark, calls, results)
+    found = [(r.turn, r.depth, r.errors, json.loads(r.message)["result"]) for r in rows if r.tool]
+    assert found == [(1, 0, [], "r1"), (3, 1, ["repeated id"], "r3"), (5, 2, ["repeated id"], "r5"),
+                     (6, 3, ["repeated id"], "r6")]
+    assert sorted((r.call_id, r.turn, r.errors) for r in rows if not r.tool) == [("a", 4, ["no call"]), ("a", 10, ["no call"]), ("z", 4, ["no call"])]
