@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from stridelake.llm.storage import written
 
 LONGEST = 4  # words of a phrase
-SHARD_BYTES = 16 << 20  # text that one automaton is built from
-RANGE_BYTES = 16 << 20  # text behind the n-grams that one task unites
+SHARD_BYTES = 4 << 20  # text that one automaton is built from
+RANGE_BYTES = 8 << 20  # text behind the n-grams that one task unites
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 _KIND = np.zeros(256, np.uint8)
@@ -41,16 +41,17 @@ def coded_words(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     inside[1:-1] = kind == 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32)
     if not len(edges):
-        return pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(0, np.int64)
     # the edges delimit words and what lies between them, in turn
     spans = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text)])
     coded = spans.dictionary_encode()
-    return (coded.dictionary, coded.indices.to_numpy()[::2].astype(np.int64) + 1,
+    return (coded.dictionary, coded.indices.to_numpy()[::2] + 1,
             np.searchsorted(np.flatnonzero(kind == 2), edges[::2]))
 
 
 def _sorted_rows(labels: list[np.ndarray]) -> np.ndarray:
-    return np.lexsort((labels[2] << 32 | labels[3], labels[0] << 32 | labels[1]))
+    first, second = (a.astype(np.int64) << 32 | b for a, b in (labels[:2], labels[2:]))
+    return np.lexsort((second, first))
 
 
 def count_automaton(codes: np.ndarray, piece: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -70,7 +71,7 @@ def count_automaton(codes: np.ndarray, piece: np.ndarray) -> tuple[list[np.ndarr
         at = np.flatnonzero(new)
         weight, real = np.diff(at, append=len(codes)), column[at] != 0
         at = at[real]
-        states.append([c[at] if k < depth else np.zeros(len(at), np.int64) for k, c in enumerate(window)])
+        states.append([c[at] if k < depth else np.zeros(len(at), np.int32) for k, c in enumerate(window)])
         weights.append(weight[real])
     return [np.concatenate(c) for c in zip(*states)], np.concatenate(weights)
 
@@ -110,11 +111,11 @@ def unite(parts: list[bytes], min_count: int) -> Iterator[tuple[int, bytes, int]
     for part in parts:
         own, columns, counts = pickle.loads(zstandard.decompress(part))
         words.append(pa.array(own.split(b"\n"), pa.binary()))
-        labels.append([np.where(c > 0, c.astype(np.int64) + known, 0) for c in columns])
+        labels.append([np.where(c > 0, c.astype(np.int32) + known, 0) for c in columns])
         weights.append(counts.astype(np.int64))
         known += len(words[-1])
     coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
-    same = np.concatenate([[0], coded.indices.to_numpy().astype(np.int64) + 1])
+    same = np.append(np.int32(0), coded.indices.to_numpy() + 1)
     columns, weight = [same[np.concatenate(c)] for c in zip(*labels)], np.concatenate(weights)
     yield 0, b"", int(weight[columns[1] == 0].sum())
     order = _sorted_rows(columns)
