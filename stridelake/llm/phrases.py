@@ -1,10 +1,13 @@
 """Fixed phrases of each language: word sequences that occur together more often than their parts suggest.
 
-Every shard of texts is turned into windows of up to four words.  Sorted, they form a weighted acyclic
+Every block of texts is turned into windows of up to four words.  Sorted, they form a weighted acyclic
 automaton: windows with an equal beginning share its states, and a state's weight is the number of windows
 through it, which is the count of the n-gram that leads there.  The automata are cut into ranges by the hash
 of each n-gram, so that no common word or pair gathers in one task, and the pieces of one range are united by
 adding weights.  What is frequent enough is small; joins then look up the parts of each phrase.
+
+No phrase is more frequent than its words and pairs.  A first round therefore adds up short checksums of these and
+tells each block which of its own may be frequent; the automata only follow those.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from stridelake.llm.storage import written
 
 LONGEST = 4  # words of a phrase
-SHARD_BYTES = 4 << 20  # text that one automaton is built from
+BLOCK_BYTES = 4 << 20  # text that one automaton is built from
 RANGE_BYTES = 8 << 20  # text behind the n-grams that one task unites
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 
@@ -54,22 +57,30 @@ def _sorted_rows(labels: list[np.ndarray]) -> np.ndarray:
     return np.lexsort((second, first))
 
 
-def count_automaton(codes: np.ndarray, piece: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """All n-grams within pieces, as LONGEST columns of word numbers padded with 0, and their counts."""
-    window = [codes]
+def _runs(rows: list[np.ndarray]) -> np.ndarray:
+    """Where a new value begins in sorted columns."""
+    new = np.ones(len(rows[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in rows])
+    return np.flatnonzero(new)
+
+
+def count_automaton(codes: np.ndarray, linked: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """N-grams over linked words, as LONGEST columns of word numbers padded with 0, and their counts.
+
+    ``linked`` tells of every word but the last whether a phrase may go on to the next.
+    """
+    window, go_on = [codes], np.ones(len(codes), bool)
     for k in range(1, LONGEST):
         following = np.zeros_like(codes)
-        following[:-k] = np.where(piece[k:] == piece[:-k], codes[k:], 0)
+        go_on = go_on[:-1] & linked[k - 1:]
+        following[:-k] = np.where(go_on, codes[k:], 0)
         window.append(following)
     order = _sorted_rows(window)
     window = [column[order] for column in window]
-    new = np.zeros(len(codes), bool)
-    new[:1] = True
     states, weights = [], []
-    for depth, column in enumerate(window, 1):
-        new[1:] |= column[1:] != column[:-1]
-        at = np.flatnonzero(new)
-        weight, real = np.diff(at, append=len(codes)), column[at] != 0
+    for depth in range(1, LONGEST + 1):
+        at = _runs(window[:depth])
+        weight, real = np.diff(at, append=len(codes)), window[depth - 1][at] != 0
         at = at[real]
         states.append([c[at] if k < depth else np.zeros(len(at), np.int32) for k, c in enumerate(window)])
         weights.append(weight[real])
@@ -80,33 +91,75 @@ def _small(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def cut(text: bytes, ranges: int) -> Iterator[tuple[int, bytes]]:
-    """The automaton of a text in pieces: (range, packed words, n-grams and counts)."""
-    words, codes, piece = coded_words(text)
-    if not len(codes):
-        return
-    labels, weights = count_automaton(codes, piece)
-    digests = np.array([0, *map(xxhash.xxh64_intdigest, words.to_pylist())], np.uint64)
-    mixed = np.zeros(len(weights), np.uint64)
-    for column in labels:
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + digests[column]
-    home = _small((mixed >> np.uint64(32)) % np.uint64(ranges))
-    order = np.argsort(home, kind="stable")
-    labels, weights, home = [c[order] for c in labels], weights[order], home[order]
-    starts = np.flatnonzero(np.diff(home, prepend=-1))
-    for a, b in zip(starts, [*starts[1:], len(home)]):
-        used = np.zeros(len(words) + 1, bool)
+class Block:
+    """A text's words, and its distinct words and pairs by the range of their hash."""
+
+    def __init__(self, text: bytes, ranges: int) -> None:
+        self.words, self.codes, piece = coded_words(text)
+        self.digests = np.array([0, *map(xxhash.xxh64_intdigest, self.words.to_pylist())], np.uint64)
+        self.ranges = ranges
+        pairs = np.where(piece[1:] == piece[:-1], self.codes[:-1].astype(np.int64) << 32 | self.codes[1:], 0)
+        keys, self.place, counts = np.unique(np.concatenate([self.codes, pairs]), return_inverse=True, return_counts=True)
+        self.linked = pairs != 0  # words of one piece
+        mixed = self.mixed([keys >> 32, keys & 0xFFFFFFFF])
+        home = self.home(mixed)
+        self.order = np.argsort(home, kind="stable")
+        self.checks, self.counts = mixed.astype(np.uint32)[self.order], counts[self.order]
+        self.starts = np.searchsorted(home[self.order], np.arange(ranges + 1))
+
+    def mixed(self, labels: list[np.ndarray]) -> np.ndarray:
+        mixed = np.zeros(len(labels[0]), np.uint64)
         for column in labels:
-            used[column[a:b]] = True
-        used[0] = False
-        renumbered = np.cumsum(used) * used
-        own = b"\n".join(words.filter(pa.array(used[1:])).to_pylist())  # no word holds a line end
-        yield int(home[a]), zstandard.compress(pickle.dumps(
-            (own, [_small(renumbered[column[a:b]]) for column in labels], _small(weights[a:b]))), 1)
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + self.digests[column]
+        return mixed
+
+    def home(self, mixed: np.ndarray) -> np.ndarray:
+        return _small((mixed >> np.uint64(32)) % np.uint64(self.ranges))
+
+    def tallies(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """(range, checksums, counts) of all distinct words and pairs."""
+        for k, (a, b) in enumerate(zip(self.starts, self.starts[1:])):
+            if a < b:
+                yield k, self.checks[a:b].tobytes(), zstandard.compress(self.counts[a:b].astype(np.uint32).tobytes(), 1)
+
+    def cut(self, answers: dict[int, bytes]) -> Iterator[tuple[int, bytes]]:
+        """The automaton in pieces: (range, packed words, n-grams and counts).  ``answers`` mark what may be frequent."""
+        often = np.zeros(len(self.order), bool)
+        for k, bits in answers.items():
+            a, b = self.starts[k:k + 2]
+            often[self.order[a:b]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        often = often[self.place]
+        n = len(self.codes)
+        labels, weights = count_automaton(self.codes, often[n:] & self.linked)
+        keep = (labels[1] != 0) | np.isin(labels[0], self.codes[often[:n]])
+        labels, weights = [c[keep] for c in labels], weights[keep]
+        home = self.home(self.mixed(labels))
+        order = np.argsort(home, kind="stable")
+        labels, weights, home = [c[order] for c in labels], weights[order], home[order]
+        starts = np.flatnonzero(np.diff(home.astype(np.int64), prepend=-1))
+        for a, b in zip(starts, [*starts[1:], len(home)]):
+            used = np.zeros(len(self.words) + 1, bool)
+            for column in labels:
+                used[column[a:b]] = True
+            used[0] = False
+            renumbered = np.cumsum(used) * used
+            own = b"\n".join(self.words.filter(pa.array(used[1:])).to_pylist())  # no word holds a line end
+            yield int(home[a]), zstandard.compress(pickle.dumps(
+                (own, [_small(renumbered[column[a:b]]) for column in labels], _small(weights[a:b]))), 1)
+
+
+def frequent_bits(blocks: list[int], checks: list[bytes], counts: list[bytes], min_count: int) -> Iterator[tuple[int, bytes]]:
+    """For each block of a range, a bit per checksum: whether it is frequent over all blocks."""
+    lengths = [len(c) // 4 for c in checks]
+    _, place = np.unique(np.frombuffer(b"".join(checks), np.uint32), return_inverse=True)
+    weight = np.frombuffer(b"".join(map(zstandard.decompress, counts)), np.uint32)
+    often = np.bincount(place, weights=weight)[place] >= min_count
+    for block, bits in zip(blocks, np.split(often, np.cumsum(lengths)[:-1])):
+        yield block, np.packbits(bits).tobytes()
 
 
 def unite(parts: list[bytes], min_count: int) -> Iterator[tuple[int, bytes, int]]:
-    """(size, phrase, count) of the n-grams of a range that occur often enough; size 0 counts all its words."""
+    """(size, phrase, count) of the n-grams of a range that occur often enough."""
     words, labels, weights, known = [], [], [], 0
     for part in parts:
         own, columns, counts = pickle.loads(zstandard.decompress(part))
@@ -114,15 +167,14 @@ def unite(parts: list[bytes], min_count: int) -> Iterator[tuple[int, bytes, int]
         labels.append([np.where(c > 0, c.astype(np.int32) + known, 0) for c in columns])
         weights.append(counts.astype(np.int64))
         known += len(words[-1])
+    if not words:
+        return
     coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
     same = np.append(np.int32(0), coded.indices.to_numpy() + 1)
     columns, weight = [same[np.concatenate(c)] for c in zip(*labels)], np.concatenate(weights)
-    yield 0, b"", int(weight[columns[1] == 0].sum())
     order = _sorted_rows(columns)
     columns = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    at = np.flatnonzero(new)
+    at = _runs(columns)
     total = np.add.reduceat(weight[order], at)
     often = total >= min_count
     text = coded.dictionary
@@ -131,49 +183,76 @@ def unite(parts: list[bytes], min_count: int) -> Iterator[tuple[int, bytes, int]
         yield len(phrase), b" ".join(phrase), n
 
 
-def _blocks(text: bytes) -> Iterator[bytes]:
-    """A long text in blocks; they end where a piece ends, so no phrase is cut."""
+def _cut_text(text: bytes) -> Iterator[bytes]:
+    """A long text in parts; they end where a piece ends, so no phrase is cut."""
     start = 0
-    while len(text) - start > SHARD_BYTES and (end := _PIECE_END.search(text, start + SHARD_BYTES)):
+    while len(text) - start > BLOCK_BYTES and (end := _PIECE_END.search(text, start + BLOCK_BYTES)):
         yield text[start:end.end()]
         start = end.end()
     yield text[start:]
 
 
-def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
-    """(``lang``, ``size``, ``phrase``, ``n``) of all n-grams up to LONGEST words that occur ``min_count`` times or more.
-
-    Rows of size 0 add up to the number of words of a language.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, math.ceil(size / RANGE_BYTES))
-
-    def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """The texts of each language in lower case, packed into numbered blocks."""
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[bytes]] = {}
         filled: dict[str, int] = {}
 
-        def automata(lang: str) -> pd.DataFrame:
+        def block(lang: str) -> pd.DataFrame:
             filled.pop(lang)
-            rows = [(lang, *piece) for piece in cut(b"\n".join(held.pop(lang)).lower(), ranges)]
-            return pd.DataFrame(rows, columns=["lang", "range", "part"])
+            return pd.DataFrame({"lang": [lang], "text": [b"\n".join(held.pop(lang)).lower()]})
 
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
-                for block in _blocks(text):
-                    held.setdefault(lang, []).append(block)
-                    filled[lang] = filled.get(lang, 0) + len(block)
-                    if filled[lang] >= SHARD_BYTES:
-                        yield automata(lang)
+                for part in _cut_text(text):
+                    held.setdefault(lang, []).append(part)
+                    filled[lang] = filled.get(lang, 0) + len(part)
+                    if filled[lang] >= BLOCK_BYTES:
+                        yield block(lang)
         for lang in list(held):
-            yield automata(lang)
-
-    def united(group: pd.DataFrame) -> pd.DataFrame:
-        frame = pd.DataFrame(list(unite(group["part"].tolist(), min_count)), columns=["size", "phrase", "n"])
-        return frame.assign(lang=group["lang"].iloc[0])
+            yield block(lang)
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"),
                                                   F.col("text").cast("binary").alias("text"))
-    return (texts.mapInPandas(shards, "lang string, range long, part binary").groupBy("lang", "range")
+    packed = texts.mapInPandas(pack, "lang string, text binary")
+    return written(packed.withColumn("block", F.monotonically_increasing_id()), "texts")
+
+
+def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
+    """(``lang``, ``size``, ``phrase``, ``n``) of all n-grams up to LONGEST words that occur ``min_count`` times or more.
+
+    Rows of size 0 add up to the number of words of a language.
+    """
+    blocks = text_blocks(docs)
+    ranges = max(1, math.ceil((blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
+
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for lang, text, block in frame.itertuples(index=False):
+                rows = [(lang, block, *row) for row in Block(text, ranges).tallies()]
+                yield pd.DataFrame(rows, columns=["lang", "block", "range", "checks", "counts"])
+
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        bits = frequent_bits(group["block"].tolist(), group["checks"].tolist(), group["counts"].tolist(), min_count)
+        return pd.DataFrame(list(bits), columns=["block", "bits"]).assign(range=group["range"].iloc[0])
+
+    def automata(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for lang, text, answers in frame.itertuples(index=False):
+                block = Block(text, ranges)
+                rows = [(lang, 0, b"", len(block.codes))]
+                rows += [(lang, *piece, 0) for piece in block.cut({a["range"]: a["bits"] for a in answers})]
+                yield pd.DataFrame(rows, columns=["lang", "range", "part", "words"])
+
+    def united(group: pd.DataFrame) -> pd.DataFrame:
+        rows = [(0, b"", group["words"].sum()), *unite([p for p in group["part"] if p], min_count)]
+        return pd.DataFrame(rows, columns=["size", "phrase", "n"]).assign(lang=group["lang"].iloc[0])
+
+    answers = (blocks.mapInPandas(tally, "lang string, block long, range long, checks binary, counts binary")
+               .groupBy("lang", "range").applyInPandas(answer, "block long, bits binary, range long")
+               .groupBy("block").agg(F.collect_list(F.struct("range", "bits")).alias("answers")))
+    return (blocks.join(answers, "block").select("lang", "text", "answers")
+            .mapInPandas(automata, "lang string, range long, part binary, words long").groupBy("lang", "range")
             .applyInPandas(united, "lang string, size int, phrase binary, n bigint")
             .withColumn("phrase", F.col("phrase").cast("string")))
 

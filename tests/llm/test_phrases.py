@@ -44,15 +44,16 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     rows = [(i, t, rng.choice(["en", "fr", None]), 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[:5], "doc_id bigint, text string, lang string, n int").repartition(3)
     monkeypatch.setattr(phrases, "RANGE_BYTES", 5000)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 2000)
     got = collocations(docs, min_count=5, best=40).collect()
     assert sorted(map(tuple, got)) == plain_collocations([(r[2], r[1]) for r in rows + rows[:5]], 5, 40)
     assert len(got) > 60
 
 
 def test_long_texts_are_cut_between_pieces_only(monkeypatch):
-    monkeypatch.setattr(phrases, "SHARD_BYTES", 10)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 10)
     text = b"one two three four five, six seven eight nine. ten"
-    blocks = list(phrases._blocks(text))
+    blocks = list(phrases._cut_text(text))
     assert b"".join(blocks) == text and all(b[-1:] in b".," for b in blocks[:-1]) and len(blocks) == 3
 
 
