@@ -47,6 +47,12 @@ def is_json(col) -> Column:
     return F.coalesce(F.when(F.octet_length(text) <= VARIANT_BYTES, whole & ~text.rlike(r"^\s*$")).otherwise(long), F.lit(False))
 
 
+def joined_arrays(texts: Column) -> Column:
+    """One JSON array text holding the elements of several, exactly as they are written."""
+    inner = F.transform(texts, lambda t: F.regexp_replace(t, r"^\s*\[\s*|\s*\]\s*$", ""))
+    return F.concat(F.lit("["), F.array_join(F.filter(inner, lambda t: t != ""), ","), F.lit("]"))
+
+
 def elements(col) -> Column:
     """The elements of a JSON array as JSON texts (strings unquoted)."""
     return F.from_json(_c(col), "array<string>")

@@ -2,19 +2,23 @@
 
 ``land_jsonl`` replaces a whole dataset: every column is written, nulls as
 explicit nulls, so a reread gives back the same rows.  ``land_keyed`` keeps
-the file-per-id layout of the landing area: each file is written under a
-temporary name and renamed into place, so a reader sees the old or the new
-document, never half of one, and files of other ids are left alone.  It
-needs a file system shared by all executors (a mounted volume).
+the file-per-id layout of the landing area.  A Spark data source stages the
+new files first; only when all of them are there do tasks move each into
+place, so a failed job leaves every old file, a reader sees the old or the new
+document, never half of one, and files of other ids are left alone.  It works
+on any file system that Arrow opens by URI (local, S3, GCS, HDFS).
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 
 def land_jsonl(df: DataFrame, path: str, order: list[str] | None = None) -> None:
@@ -35,24 +39,96 @@ def land_text(df: DataFrame, column: str, path: str) -> None:
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
-def _write_keyed_partition(root: str):
-    def write(rows):
-        for row in rows:
-            target = os.path.join(root, row["relative_path"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            tmp = os.path.join(os.path.dirname(target), f".{os.path.basename(target)}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(row["content"])
-            os.replace(tmp, target)
-    return write
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder and the folder's path on it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@dataclass
+class StagedPart(WriterCommitMessage):
+    """The folder in which a task staged its files."""
+    name: str
+
+
+class StagedFiles(DataSourceWriter):
+    """Writes (relative_path, content) rows as files of a new folder; its file ``parts`` appears when all are there."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    def write(self, iterator: Iterator[Row]) -> StagedPart:
+        files, folder = file_system(self.folder)
+        part, made = uuid.uuid4().hex, set()
+        for relative_path, content in iterator:
+            path = f"{folder}/{part}/{relative_path}"
+            parent = path.rpartition("/")[0]
+            if parent not in made:
+                files.create_dir(parent)
+                made.add(parent)
+            with files.open_output_stream(path) as out:
+                out.write(content.encode())
+        return StagedPart(part)
+
+    def commit(self, messages: list[StagedPart | None]) -> None:
+        files, folder = file_system(self.folder)
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/parts") as out:
+            out.write("\n".join(m.name for m in messages if m).encode())
+
+    def abort(self, messages: list[StagedPart | None]) -> None:
+        """Nothing was moved yet; the caller drops the staged files."""
+
+
+class KeyedFiles(DataSource):
+    """Spark's name for the writer above: ``df.write.format("keyed_files").save(folder)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "keyed_files"
+
+    def schema(self) -> str:
+        return "relative_path string, content string"
+
+    def writer(self, schema, overwrite: bool) -> StagedFiles:
+        return StagedFiles(self.options["path"])
+
+
+def _move_parts(staged: str, root: str):
+    def move(parts: Iterator[Row]) -> None:
+        files, source = file_system(staged)
+        _, target = file_system(root)
+        for part in parts:
+            base, made = f"{source}/{part.name}", set()
+            for found in files.get_file_info(FileSelector(base, allow_not_found=True, recursive=True)):
+                if found.type == FileType.File:
+                    path = f"{target}/{found.path[len(base) + 1:]}"
+                    parent = path.rpartition("/")[0]
+                    if parent not in made:
+                        files.create_dir(parent)
+                        made.add(parent)
+                    files.move(found.path, path)
+    return move
 
 
 def land_keyed(df: DataFrame, root: str, relative_path: str, content: str, partitions: int | None = None) -> None:
-    """Write each row's ``content`` to ``root/relative_path``, atomically replacing that file only.
+    """Write each row's ``content`` to ``root/relative_path``, replacing that file only.
 
-    Rows are hash-partitioned by target path, so one path is written by one
-    task and a retried task simply rewrites the same files.
+    Rows are hash-partitioned by target path, so one path is written by one task.  Rows without a path or content are
+    left out.
     """
-    data = df.select(F.col(relative_path).alias("relative_path"), F.col(content).alias("content"))
-    data = data.repartition(partitions, "relative_path") if partitions else data.repartition("relative_path")
-    data.foreachPartition(_write_keyed_partition(root.replace("file:", "", 1)))
+    spark = df.sparkSession
+    spark.dataSource.register(KeyedFiles)
+    data = df.select(F.col(relative_path).alias("relative_path"), F.col(content).alias("content")).dropna()
+    # many small files: their number counts, not their size, by which Spark would merge partitions
+    data = data.repartition(partitions or spark.sparkContext.defaultParallelism, "relative_path")
+    staged = f"{root.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    files, folder = file_system(staged)
+    try:
+        data.write.format("keyed_files").mode("append").save(staged)
+        with files.open_input_stream(f"{folder}/parts") as names:
+            parts = [(name,) for name in names.read().decode().split()]
+        if parts:
+            spark.createDataFrame(parts, "name string").repartition(len(parts)).foreachPartition(_move_parts(staged, root))
+    finally:
+        if files.get_file_info(folder).type != FileType.NotFound:
+            files.delete_dir(folder)

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import json
 import tempfile
+from datetime import datetime, timedelta
 
-from stridelake.plans.download import download, load_download
+import pytest
+from pyspark.sql import functions as F
+
+from stridelake.operators.rest import RESPONSE_SCHEMA
+from stridelake.plans.download import download, land_download, load_download
 
 BODY = '{"id": %d, "name": "run %d", "start_date": "2025-01-01T00:00:00Z", "distance": 12345678901234567.891}'
 
@@ -50,8 +55,6 @@ def test_resumed_download_sends_only_what_is_pending(spark, scratch_dir):
 
 
 def test_newest_answer_of_several_runs_is_landed(spark, scratch_dir):
-    from datetime import datetime, timedelta
-
     from stridelake.plans.ingest import land_newest
 
     at = datetime(2025, 1, 1)
@@ -63,3 +66,84 @@ def test_newest_answer_of_several_runs_is_landed(spark, scratch_dir):
     land_newest(log, fetched, "activity", folder)
     with open(f"{folder}/7/activity/5_activity.json") as fh:
         assert fh.read() == "new"
+
+
+class CountingApi:
+    """Made up for the test: three accounts with 30 activities each; logs every request, may break off or limit them."""
+
+    def __init__(self, folder, break_at=None, clock=None, per_window=None, per_day=None):
+        self.log, self.break_at, self.clock, self.limits = f"{folder}/requests", break_at, clock, (per_window, per_day)
+
+    def __call__(self, account_id, endpoint, params):
+        at = self.clock.now() if self.clock else ""
+        with open(self.log, "a") as log:
+            log.write(f"{at}|{account_id} {endpoint} {(params or {}).get('page')}\n")
+        lines = open(self.log).read().splitlines()
+        if self.break_at and len(lines) >= self.break_at:
+            raise RuntimeError("the job was stopped")
+        if self.clock:
+            window = sum(line.startswith(f"{at}|") for line in lines)
+            day = sum(line[:10] == str(at)[:10] for line in lines)
+            headers = {"x-readratelimit-limit": "%d,%d" % self.limits, "x-readratelimit-usage": f"{window},{day}"}
+            if window > self.limits[0] or day > self.limits[1]:
+                return 429, headers, "{}"
+        else:
+            headers = {}
+        if len(lines) % 10 == 0 and not self.clock:
+            raise TimeoutError("timed out")
+        if endpoint == "/athlete/activities":
+            first = 100 * account_id
+            return 200, headers, json.dumps([{"id": first + k} for k in range(30)] if params["page"] == "1" else [])
+        return 200, headers, "{}"
+
+
+def _requests(folder):
+    with open(f"{folder}/requests") as log:
+        return [line.split("|")[1] for line in log.read().splitlines()]
+
+
+def test_stopped_download_repeats_at_most_one_batch(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    accounts = spark.range(1, 4).withColumnRenamed("id", "account_id")
+    with pytest.raises(Exception, match="the job was stopped"):
+        download(accounts, CountingApi(folder, break_at=75), f"{folder}/d", batch=20)
+    before = len(_requests(folder))
+    answers = download(accounts, CountingApi(folder), f"{folder}/d", batch=20)
+    wanted = 3 * (1 + 2 + 60)
+    good = answers.where("status = 200").selectExpr("account_id", "endpoint", "params['page'] as page")
+    assert good.count() == good.distinct().count() == wanted
+    timeouts = answers.where("status = 0").count()
+    assert timeouts > 5 and before >= 75
+    retries = 3  # a task that fails is tried again by the cluster, which may repeat its batch's requests once each time
+    assert len(_requests(folder)) - timeouts - wanted <= 20 * (1 + retries)
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_quota_is_shared_by_all_tasks(spark, scratch_dir, partitions):
+    class Clock:
+        time = datetime(2025, 1, 1, 23, 20)
+
+        def now(self):
+            return self.time
+
+        def sleep(self, seconds):
+            self.time += timedelta(seconds=seconds)
+
+    folder, clock = tempfile.mkdtemp(dir=scratch_dir), Clock()
+    accounts = spark.range(1, 4).withColumnRenamed("id", "account_id")
+    answers = download(accounts, CountingApi(folder, None, clock, 25, 60), f"{folder}/d", partitions=partitions, clock=clock)
+    assert answers.where("status != 200").count() == 0
+    assert answers.count() == len(_requests(folder)) == 3 * 63
+    per_window = {r[0]: r[1] for r in answers.groupBy("requested_at").count().collect()}
+    assert max(per_window.values()) == 25
+    days = sorted(r[1] for r in answers.groupBy(F.to_date("requested_at")).count().collect())
+    assert days == [9, 60, 60, 60]
+
+
+def test_landed_listing_keeps_its_text(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    pages = ['[{"id": 1, "distance": 12345678901234567.891} ,\n {"id":2}]', " [ ] ", '[{"id": 3}]']
+    rows = [(5, "/athlete/activities", {"page": str(k)}, 1, datetime(2025, 1, 1), 200, {}, body) for k, body in enumerate(pages, 1)]
+    land_download(spark.createDataFrame(rows + [(5, "/athlete", None, 1, datetime(2025, 1, 1), 200, {}, "{ }")], RESPONSE_SCHEMA), folder)
+    assert open(f"{folder}/5/activities.json").read() == '[{"id": 1, "distance": 12345678901234567.891} ,\n {"id":2},{"id": 3}]'
+    assert open(f"{folder}/5/athlete.json").read() == "{ }"

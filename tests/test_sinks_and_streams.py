@@ -190,3 +190,16 @@ def test_quota_monitor_counts_copies_once_across_batches_and_restarts(spark, scr
         n, t = want.get((run_id, start), (0, 0))
         want[(run_id, start)] = (n + 1, t + (status == 429))
     assert got == sorted((k[0], k[1], v[0], v[1]) for k, v in want.items())
+
+
+def test_failed_keyed_landing_leaves_all_old_files(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    rows = spark.range(40).select(F.format_string("d/%d.json", "id").alias("p"), F.lit("old").alias("c"))
+    land_keyed(rows, f"file://{root}", "p", "c", partitions=4)
+    broken = rows.withColumn("c", F.when(F.col("p") == "d/7.json", F.raise_error(F.lit("no answer"))).otherwise("new"))
+    with pytest.raises(Exception, match="no answer"):
+        land_keyed(broken, root, "p", "c", partitions=4)
+    assert os.listdir(root) == ["d"] and len(os.listdir(f"{root}/d")) == 40
+    assert {open(f"{root}/d/{k}.json").read() for k in range(40)} == {"old"}
+    land_keyed(rows.limit(0), root, "p", "c")
+    assert os.listdir(root) == ["d"]
