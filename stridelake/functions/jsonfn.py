@@ -16,7 +16,7 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# Longer texts than Spark parses into one VARIANT are judged by its more lenient JSON functions.
+# Spark parses texts up to this length into one VARIANT.
 VARIANT_BYTES = 64 << 20
 
 
@@ -37,14 +37,16 @@ def is_array(col) -> Column:
 def is_json(col) -> Column:
     """True when the text is one complete JSON value of any kind, and nothing else.
 
-    The parser stops after the first value, so the text is parsed inside an array and inside an object: whatever
-    follows a value breaks at least one of them.
+    Spark's parsers stop after the first value, so the text is parsed inside an array and inside an object: whatever
+    follows a value breaks at least one of them.  Texts too long for one VARIANT go through ``from_json``, which is as
+    strict but for names that an object repeats.
     """
     text = _c(col)
-    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
-    whole = inside[0].isNotNull() & inside[1].isNotNull()
-    long = F.json_array_length(text).isNotNull() | F.json_object_keys(text).isNotNull()
-    return F.coalesce(F.when(F.octet_length(text) <= VARIANT_BYTES, whole & ~text.rlike(r"^\s*$")).otherwise(long), F.lit(False))
+    in_array, in_object = (F.concat(F.lit(a), text, F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}")))
+    short = F.try_parse_json(in_array).isNotNull() & F.try_parse_json(in_object).isNotNull() & ~text.rlike(r"^\s*$")
+    long = ((F.size(F.from_json(in_array, "array<string>", {"allowSingleQuotes": "false"})) == 1)
+            & F.json_object_keys(in_object).isNotNull())
+    return F.coalesce(F.when(F.octet_length(text) <= VARIANT_BYTES, short).otherwise(long), F.lit(False))
 
 
 def joined_arrays(texts: Column) -> Column:

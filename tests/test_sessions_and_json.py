@@ -61,3 +61,12 @@ def test_streams_read_tables_of_several_files(spark, tmp_path, table, job):
     spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
     one, several = (sorted(map(repr, job(spark, root).select(F.struct("*")).collect())) for root in (data_dir("sf0.001"), str(tmp_path)))
     assert one == several and one
+
+
+def test_long_texts_are_judged_as_strictly(spark, monkeypatch):
+    texts = {"{}": True, " [1] ": True, '"a"': True, "null": True, "  ": False, "{} x": False, "1,2": False, "1] [2": False,
+             '1,"w":2': False, "{'a':1}": False, "[1": False, "1} x": False}
+    rows = spark.createDataFrame(list(texts.items()), "t string, want boolean")
+    for longest in (jsonfn.VARIANT_BYTES, -1):
+        monkeypatch.setattr(jsonfn, "VARIANT_BYTES", longest)
+        assert rows.where(jsonfn.is_json("t") != F.col("want")).collect() == []
