@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import jsonfn
 from stridelake.functions.timefn import iso_instant
-from stridelake.operators.listing import RUN_KEY, ListingWalk, response_bodies, walk_listing, worklists
+from stridelake.operators.listing import LISTING_ENDPOINT, RUN_KEY, ListingWalk, response_bodies, walk_listing, worklists
+from stridelake.plans.api_log import response_table
 from stridelake.session import work_dir
 from stridelake.sinks.landing import land_jsonl, land_keyed
 from stridelake.sinks.tables import name_for, publish_table, published
@@ -106,7 +107,7 @@ def profile_fetch_of(log: DataFrame) -> DataFrame:
 
 
 def profile_fetch(spark: SparkSession, root: str) -> DataFrame:
-    log = read_table(spark, root, "api_responses")
+    log = response_table(spark, root)
     out = profile_fetch_of(log).cache()
     land_jsonl(with_bodies(log, out.where("landed")).select(*RUN_KEY, "body"),
                f"{work_dir(spark, 'profile_fetch')}/athlete")
@@ -134,11 +135,20 @@ def listing_records_of(log: DataFrame, walk: ListingWalk | None = None) -> DataF
     return walk.records.select(*RUN_KEY, "page", "pos", "ordinal", "id", "sport_type", "start_date", "record")
 
 
+def land_listings(log: DataFrame, walk: ListingWalk, folder: str) -> None:
+    """Land one activities document per account and run: the elements of its pages in order, as they were received."""
+    pages = F.array_sort(F.collect_list(F.struct("page", "body")))
+    listings = response_bodies(log.where(F.col("endpoint") == LISTING_ENDPOINT), walk.pages).groupBy(*RUN_KEY).agg(pages.alias("pages"))
+    land_keyed(walk.accounts.join(listings, RUN_KEY, "left").select(
+        F.format_string("%d/%d/activities.json", *RUN_KEY).alias("path"),
+        F.coalesce(jsonfn.joined_arrays(F.col("pages.body")), F.lit("[]")).alias("content")), folder, "path", "content")
+
+
 def listing_records(spark: SparkSession, root: str) -> DataFrame:
-    out = listing_records_of(read_table(spark, root, "api_responses")).cache()
-    land_jsonl(out.select(*RUN_KEY, "ordinal", "record"), f"{work_dir(spark, 'listing_records')}/activities",
-               order=[*RUN_KEY, "ordinal"])
-    return out.drop("record")
+    log = read_table(spark, root, "api_responses")
+    walk = walk_listing(log)
+    land_listings(log, walk, work_dir(spark, "listing_records"))
+    return listing_records_of(log, walk).drop("record")
 
 
 def activity_worklist_of(log: DataFrame, walk: ListingWalk | None = None) -> tuple[DataFrame, DataFrame]:
@@ -149,11 +159,20 @@ def activity_worklist_of(log: DataFrame, walk: ListingWalk | None = None) -> tup
             recs.where(F.col("id").isNull()).select(*RUN_KEY, "page", "pos", "ordinal", "record"))
 
 
+def land_worklists(walk: ListingWalk, ids: DataFrame, folder: str) -> None:
+    """Land one id list per account and run, in listing order; an empty one where nothing was listed."""
+    listed = ids.groupBy(*RUN_KEY).agg(F.array_sort(F.collect_list(F.struct("ordinal", "id"))).alias("ids"))
+    land_keyed(walk.accounts.join(listed, RUN_KEY, "left").select(
+        F.format_string("%d/%d/ids.json", *RUN_KEY).alias("path"),
+        F.coalesce(F.to_json("ids.id"), F.lit("[]")).alias("content")), folder, "path", "content")
+
+
 def activity_worklist(spark: SparkSession, root: str) -> DataFrame:
-    ids, errors = activity_worklist_of(read_table(spark, root, "api_responses"))
-    ids = ids.cache()
+    log = read_table(spark, root, "api_responses")
+    walk = walk_listing(log)
+    ids, errors = activity_worklist_of(log, walk)
     base = work_dir(spark, "activity_worklist")
-    land_jsonl(ids, f"{base}/ids", order=[*RUN_KEY, "ordinal"])
+    land_worklists(walk, ids, f"{base}/ids")
     land_jsonl(errors, f"{base}/errors")
     return ids
 
@@ -256,10 +275,10 @@ def account_ingest_run_of(log: DataFrame, rp: Replay | None = None) -> DataFrame
 def account_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole download, land every dataset, and count what landed.
 
-    The response log is the response table of the download, already written
-    once; every step reads it, and the counts are taken from what landed.
+    The answers are written to the response table once; every step reads it,
+    and the counts are taken from what landed.
     """
-    log = read_table(spark, root, "api_responses")
+    log = response_table(spark, root)
     base = work_dir(spark, "account_ingest_run")
     rp = replay(log)
     profiles = profile_answers(log).where("ok")

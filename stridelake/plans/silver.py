@@ -57,10 +57,10 @@ def athlete_activity_sample_counts(spark: SparkSession, root: str) -> DataFrame:
     land_jsonl(streams, f"{base}/landing/streams")
     reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     bronze_activity = publish_table(reader.schema(activities.schema).json(f"{base}/landing/activities"),
-                                    "bronze", "activity")
+                                    "bronze", "activity_load")
     bronze_stream = publish_table(reader.schema(streams.schema).json(f"{base}/landing/streams")
                                   .withColumn("id", F.regexp_extract("file_path", r"([0-9]+)_streams\.json$", 1)),
-                                  "bronze", "stream")
+                                  "bronze", "stream_load")
     return sample_counts_of(bronze_activity, bronze_stream)
 
 

@@ -17,7 +17,7 @@ import pytest
 from stridelake.session import local_session
 
 TABLES = ["athletes", "sport_types", "activities", "activity_streams", "api_responses", "landed_files",
-          "resumed_responses"]
+          "resumed_responses", "sync_responses", "relanded_files", "segments", "segment_tracks"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -80,3 +80,20 @@ def test_shared_trainings_match_brute_force(spark):
                     want.add((a[0], b[0], len(met), min(met)))
     tracks = spark.createDataFrame(rows, "file_path string, athlete_id bigint, start_ts timestamp, time array<bigint>, latlng array<array<double>>")
     assert {tuple(r) for r in trained_together(tracks).collect()} == want and want
+
+
+def test_syncs_applied_one_by_one_give_the_same_table(spark):
+    """Also when one of them is applied twice."""
+    from stridelake.plans.sync import SYNCED, apply_syncs
+    from tests.conftest import data_dir
+
+    log = spark.read.parquet(f"{data_dir('sf0.1')}/sync_responses.parquet")
+    loads = (spark.read.parquet(f"{data_dir('sf0.1')}/activities.parquet").where("id is not null")
+             .selectExpr("id", *SYNCED, "fetched_at as loaded_at", "-1L as response_id", "false as is_deleted", "cast(null as timestamp) as checked_at"))
+    whole = sorted(map(repr, apply_syncs(loads, log).collect()))
+    table, runs = loads, sorted(r.run_id for r in log.select("run_id").distinct().collect())
+    for run in [*runs[:2], runs[0], *runs[1:]]:
+        table = spark.createDataFrame(apply_syncs(table, log.where(f"run_id = {run}")).collect(), table.schema)
+    rows = table.collect()
+    assert len(runs) == 3 and sum(r.is_deleted for r in rows) > 3
+    assert sorted(map(repr, rows)) == whole
