@@ -54,18 +54,19 @@ def identifier(name: str) -> tuple[str, int]:
                  if name == p or name.startswith(p + "-")), (name, UNKNOWN))
 
 
-def evaluate(text: str) -> tuple[set[str], int, int] | None:
-    """(labels, restriction, end) of the longest valid expression that ``text``, in lower case, begins with."""
+def evaluate(text: str, start: int = 0, stop: int | None = None) -> tuple[set[str], int, int] | None:
+    """(labels, restriction, end) of the longest valid expression that begins at ``start`` of ``text``, in lower case."""
     output: list[tuple[set[str], int]] = []
     waiting: list[str] = []
-    best, at, operand = None, 0, True
+    best, at, operand = None, start, True
+    stop = len(text) if stop is None else stop
 
     def apply(values: list, operator: str) -> None:
         (right, strict), (left, first) = values.pop(), values.pop()
         values.append((left, max(0, first - 1)) if operator == "with" else
                       (left | right, (min if operator == "or" else max)(first, strict)))
 
-    while m := TOKEN.match(text, at):
+    while m := TOKEN.match(text, at, stop):
         token = m[1]
         if operand and token == "(":
             waiting.append(token)
@@ -125,13 +126,16 @@ def scan(text: bytes | None) -> tuple:
     labels = base | set(more.values())
     expressions, strict = [], None
     if b":" in data:
-        lower = data.lower().decode("latin-1")
+        lower, line_end = data.lower().decode("latin-1"), -1
         for end, _ in tags.iter(lower):
-            if found := evaluate(lower[end + 1:lower.find("\n", end) if "\n" in lower[end:] else None]):
+            if line_end < end:
+                line_end = lower.find("\n", end)
+                line_end = len(lower) if line_end < 0 else line_end
+            if found := evaluate(lower, end + 1, line_end):
                 labels |= found[0]
                 strict = max(found[1], strict or 0)
                 doubt *= TAG_DOUBT
-                expressions.append(lower[end + 1:end + 1 + found[2]].strip())
+                expressions.append(lower[end + 1:found[2]].strip())
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(labels)), 1.0 - doubt, strict, ", ".join(expressions))
 

@@ -87,11 +87,11 @@ class ToxicPatterns:
         text = text.lower()
         starts = [at for end, size in self.triggers.iter(text)
                   if not (at := end - size + 1) or not text[at - 1].isalnum()]
-        weights = []
+        weights, at = [], 0
         for m in CLAUSE.finditer(text) if starts else ():
-            while starts and starts[0] < m.start():
-                starts.pop(0)
-            if starts and starts[0] < m.end():
+            while at < len(starts) and starts[at] < m.start():
+                at += 1
+            if at < len(starts) and starts[at] < m.end():
                 state, total = (0, 0, 0), 0.0
                 for word in WORD.findall(m[0]):
                     symbol, weight = self.symbol(word)

@@ -31,6 +31,14 @@ def test_licence_phrases_and_tags():
     assert scan(None)[:6] == (0, 0, None, None, "", "")
 
 
+def test_long_texts_of_tags_and_insults():
+    """Both scans take time in proportion to the text; a tag's expression ends with its line."""
+    tags = b"SPDX-License-Identifier: MIT OR ISC; " * 100_000
+    found = scan(tags + b"\nSPDX-License-Identifier: GPL-3.0\nor Apache-2.0")
+    assert found[5] == "gpl,isc,mit" and found[8].count("mit or isc") == 100_000
+    assert len(ToxicPatterns({"idiot": 4.0}).clauses("you idiot. " * 200_000)) == 200_000
+
+
 def test_context_weighs_insults():
     patterns = ToxicPatterns({"idiot": 4.0})
     plain, addressed, negated, reported = (sum(patterns.clauses(t)) for t in (
