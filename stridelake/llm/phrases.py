@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from stridelake.llm.storage import written
 
 LONGEST = 4  # words of a phrase
-BLOCK_BYTES = 4 << 20  # text that one automaton is built from
+BLOCK_BYTES = 3 << 20  # text that one automaton is built from
 RANGE_BYTES = 8 << 20  # text behind the n-grams that one task unites
+# Few blocks to a row group, since whole groups are held in memory when blocks are written and read.
+BLOCK_FILES = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"}
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 _KIND = np.zeros(256, np.uint8)
@@ -98,9 +100,16 @@ class Block:
         self.words, self.codes, piece = coded_words(text)
         self.digests = np.array([0, *map(xxhash.xxh64_intdigest, self.words.to_pylist())], np.uint64)
         self.ranges = ranges
-        pairs = np.where(piece[1:] == piece[:-1], self.codes[:-1].astype(np.int64) << 32 | self.codes[1:], 0)
-        keys, self.place, counts = np.unique(np.concatenate([self.codes, pairs]), return_inverse=True, return_counts=True)
-        self.linked = pairs != 0  # words of one piece
+        n = len(self.codes)
+        self.linked = piece[1:] == piece[:-1]  # words of one piece
+        keys = np.zeros(n + len(self.linked), np.int64)  # all words, then all pairs
+        keys[:n] = self.codes
+        keys[n:] = self.codes[:-1]
+        keys[n:] <<= 32
+        keys[n:] |= self.codes[1:]
+        keys[n:] *= self.linked
+        keys, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        self.place = place.astype(np.int32)
         mixed = self.mixed([keys >> 32, keys & 0xFFFFFFFF])
         home = self.home(mixed)
         self.order = np.argsort(home, kind="stable")
@@ -193,14 +202,15 @@ def _cut_text(text: bytes) -> Iterator[bytes]:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """The texts of each language in lower case, packed into numbered blocks."""
+    """The texts of each language in lower case, packed into numbered blocks: compressed, with their ``size`` in bytes."""
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[bytes]] = {}
         filled: dict[str, int] = {}
 
         def block(lang: str) -> pd.DataFrame:
             filled.pop(lang)
-            return pd.DataFrame({"lang": [lang], "text": [b"\n".join(held.pop(lang)).lower()]})
+            text = b"\n".join(held.pop(lang)).lower()
+            return pd.DataFrame({"lang": [lang], "text": [zstandard.compress(text, 1)], "size": [len(text)]})
 
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
@@ -214,8 +224,8 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"),
                                                   F.col("text").cast("binary").alias("text"))
-    packed = texts.mapInPandas(pack, "lang string, text binary")
-    return written(packed.withColumn("block", F.monotonically_increasing_id()), "texts")
+    packed = texts.mapInPandas(pack, "lang string, text binary, size long")
+    return written(packed.withColumn("block", F.monotonically_increasing_id()), "texts", BLOCK_FILES)
 
 
 def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
@@ -224,12 +234,12 @@ def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
     Rows of size 0 add up to the number of words of a language.
     """
     blocks = text_blocks(docs)
-    ranges = max(1, math.ceil((blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / RANGE_BYTES))
+    ranges = max(1, math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / RANGE_BYTES))
 
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, text, block in frame.itertuples(index=False):
-                rows = [(lang, block, *row) for row in Block(text, ranges).tallies()]
+                rows = [(lang, block, *row) for row in Block(zstandard.decompress(text), ranges).tallies()]
                 yield pd.DataFrame(rows, columns=["lang", "block", "range", "checks", "counts"])
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
@@ -239,7 +249,7 @@ def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
     def automata(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, text, answers in frame.itertuples(index=False):
-                block = Block(text, ranges)
+                block = Block(zstandard.decompress(text), ranges)
                 rows = [(lang, 0, b"", len(block.codes))]
                 rows += [(lang, *piece, 0) for piece in block.cut({a["range"]: a["bits"] for a in answers})]
                 yield pd.DataFrame(rows, columns=["lang", "range", "part", "words"])
@@ -248,7 +258,7 @@ def frequent_ngrams(docs: DataFrame, min_count: int) -> DataFrame:
         rows = [(0, b"", group["words"].sum()), *unite([p for p in group["part"] if p], min_count)]
         return pd.DataFrame(rows, columns=["size", "phrase", "n"]).assign(lang=group["lang"].iloc[0])
 
-    answers = (blocks.mapInPandas(tally, "lang string, block long, range long, checks binary, counts binary")
+    answers = (blocks.select("lang", "text", "block").mapInPandas(tally, "lang string, block long, range long, checks binary, counts binary")
                .groupBy("lang", "range").applyInPandas(answer, "block long, bits binary, range long")
                .groupBy("block").agg(F.collect_list(F.struct("range", "bits")).alias("answers")))
     return (blocks.join(answers, "block").select("lang", "text", "answers")

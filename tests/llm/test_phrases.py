@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from stridelake.llm import phrases
 from stridelake.llm.phrases import collocations
 from tests.llm.conftest import documents
@@ -57,6 +59,15 @@ def test_long_texts_are_cut_between_pieces_only(monkeypatch):
     assert b"".join(blocks) == text and all(b[-1:] in b".," for b in blocks[:-1]) and len(blocks) == 3
 
 
+def test_few_blocks_are_held_at_once(spark):
+    words = random.Random(3)
+    texts = [" ".join(f"{words.getrandbits(64):x}" for _ in range(250_000)) for _ in range(5)]  # made-up words, 4 MB a text
+    blocks = phrases.text_blocks(documents(spark, texts).withColumnRenamed("source", "lang").coalesce(1))
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in blocks.inputFiles()]
+    held = [g.row_group(k).total_byte_size for g in groups for k in range(g.num_row_groups)]
+    assert blocks.count() == 5 and len(held) > 1 and max(held) < 16 << 20
+
+
 def test_tables_without_phrases(spark, no_documents):
     assert collocations(no_documents.withColumnRenamed("source", "lang")).count() == 0
     assert collocations(documents(spark, [None, "", "..", "one two"]).withColumnRenamed("source", "lang")).count() == 0
