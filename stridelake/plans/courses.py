@@ -95,10 +95,16 @@ def segment_leaderboard_of(segments: DataFrame, tracks: DataFrame) -> DataFrame:
     met = (visited.join(ends.select("segment_id", "end", F.explode(_cells(F.col("point"), REACH_M)).alias("cell")), "cell")
            .groupBy("track_id", "segment_id").agg(F.count_distinct("end").alias("ends")).where("ends = 2").drop("ends"))
 
-    def passages(times: pd.Series, track: pd.Series, course: pd.Series) -> pd.Series:
-        return pd.Series([fastest_passage(np.asarray(t), np.stack(p), np.stack(c)) for t, p, c in zip(times, track, course)], dtype="Int64")
+    # latitudes and longitudes go apart: as lists of pairs, each sample would be an array of its own in Python
+    def passages(times: pd.Series, lat: pd.Series, lng: pd.Series, course_lat: pd.Series, course_lng: pd.Series) -> pd.Series:
+        return pd.Series([fastest_passage(t, np.column_stack([y, x]), np.column_stack([b, a]))
+                          for t, y, x, b, a in zip(times, lat, lng, course_lat, course_lng)], dtype="Int64")
 
-    best = F.pandas_udf(passages, "bigint")("samples.time", "samples.latlng", "course")
+    def axis(points: str, k: int) -> Column:
+        return F.transform(points, lambda p: F.get(p, F.lit(k)))
+
+    best = F.pandas_udf(passages, "bigint")("samples.time", axis("samples.latlng", 0), axis("samples.latlng", 1),
+                                            axis("course", 0), axis("course", 1))
     efforts = met.join(tracks, "track_id").join(courses, "segment_id").withColumn("best_s", best).where("best_s is not null")
     order = Window.partitionBy("segment_id").orderBy("best_s")
     return (efforts.groupBy("segment_id", "athlete_id")
