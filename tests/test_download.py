@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -138,6 +141,18 @@ def test_quota_is_shared_by_all_tasks(spark, scratch_dir, partitions):
     assert max(per_window.values()) == 25
     days = sorted(r[1] for r in answers.groupBy(F.to_date("requested_at")).count().collect())
     assert days == [9, 60, 60, 60]
+    if partitions == 1:  # many batches, few Spark jobs
+        assert len(glob.glob(f"{folder}/d/responses/batch=*/part.parquet")) >= 8
+        assert len(glob.glob(f"{folder}/d/responses/batch=*/part-*.parquet")) <= 4
+
+
+def test_each_task_commits_its_own_answers(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    accounts = spark.range(1, 13).withColumnRenamed("id", "account_id")
+    answers = download(accounts, _api(False), folder, partitions=4, batch=400)
+    assert answers.where("status = 200").count() > 12
+    files = Counter(os.path.dirname(f) for f in glob.glob(f"{folder}/responses/batch=*/part-*.parquet"))
+    assert max(files.values()) > 1
 
 
 def test_landed_listing_keeps_its_text(spark, scratch_dir):
