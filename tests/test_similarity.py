@@ -6,12 +6,25 @@ import math
 import random
 from datetime import datetime
 
-from stridelake.plans.similarity import CATEGORIES, similar_athletes_of
+import numpy as np
+import pytest
+
+from stridelake.plans import similarity
+from stridelake.plans.similarity import CATEGORIES, borders, box_of, similar_athletes_of
 
 SPORTS = {"Run": "Run", "Ride": "Ride", "Swim": "Water", "Walk": "Foot", "Yoga": "Fitness", "NordicSki": "Winter"}
 
 
-def test_matches_all_pairs(spark):
+def test_crowded_directions_are_divided_evenly():
+    crowd = 0.4 + np.random.default_rng(1).random((20_000, 6)) / 1000  # made up for the test: all within a thousandth
+    crowd[:5000, 1:] = 0.4
+    sizes = np.bincount(box_of(crowd, borders(crowd[::7], 5)), minlength=32)
+    assert sizes.sum() == 20_000 and sizes.max() < 2000  # equal values stay together
+
+
+@pytest.mark.parametrize("box", [500, 3])
+def test_matches_all_pairs(spark, monkeypatch, box):
+    monkeypatch.setattr(similarity, "BOX", box)
     rnd = random.Random(3)
     rows, i = [], 0
     for athlete in range(1, 41):
