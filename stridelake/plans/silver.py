@@ -16,7 +16,7 @@ from stridelake.functions.timefn import iso_instant, local_date
 from stridelake.operators.series import CHANNEL_TYPES
 from stridelake.operators.versions import current_versions
 from stridelake.session import work_dir
-from stridelake.sinks.landing import land_jsonl, land_keyed
+from stridelake.sinks.landing import land_jsonl, land_keyed, read_keyed
 from stridelake.sinks.tables import name_for, publish_table, published
 from stridelake.sources.tables import read_table
 
@@ -160,10 +160,9 @@ def json_keyed_sink(spark: SparkSession, root: str) -> DataFrame:
     docs = cv.select(F.format_string("activity/%d_activity.json", "id").alias("relative_path"),
                      F.to_json(F.struct(*cv.columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false"}).alias("content"))
     land_keyed(docs, base, "relative_path", "content")
-    back = (spark.read.schema(cv.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(f"{base}/activity"))
-    return back.select(F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1).alias("file_name"),
-                       "id", "fetched_at", "name")
+    document = F.from_json("content", cv.schema, {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return (read_keyed(docs, base, "relative_path").withColumn("d", document)
+            .select(F.regexp_extract("relative_path", r"([^/]+)$", 1).alias("file_name"), "d.id", "d.fetched_at", "d.name"))
 
 
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:

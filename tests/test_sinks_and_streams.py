@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.plans import activity_reports as ar
 from stridelake.plans.silver import merge_activity_versions, upsert_view
-from stridelake.sinks.landing import land_keyed
+from stridelake.sinks.landing import land_keyed, read_keyed
 from stridelake.sinks.tables import publish_table, table_name
 from stridelake.streaming.jobs import (hourly_loads, quota_windows, start_activity_upsert, start_hourly_loads, start_quota_monitor,
                                        upserted_activities)
@@ -203,3 +203,12 @@ def test_failed_keyed_landing_leaves_all_old_files(spark, scratch_dir):
     assert {open(f"{root}/d/{k}.json").read() for k in range(40)} == {"old"}
     land_keyed(rows.limit(0), root, "p", "c")
     assert os.listdir(root) == ["d"]
+
+
+def test_named_files_are_read_by_few_tasks(spark, scratch_dir):
+    root = tempfile.mkdtemp(dir=scratch_dir)
+    rows = spark.range(300).select(F.format_string("a/%d é.json", "id").alias("p"), F.format_string("text\n%d", "id").alias("c"))
+    land_keyed(rows, root, "p", "c")
+    back = read_keyed(rows.where("p not like 'a/1%'"), root, "p")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.where("p not like 'a/1%'").collect()))
+    assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
