@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators.series import CHANNEL_TYPES, positions
-from stridelake.plans.bronze import series_rows
+from stridelake.plans.bronze import parsed_series
 from stridelake.plans.silver import UPSERT_COLUMNS, merge_activity_versions, upsert_view
 from stridelake.session import work_dir
+from stridelake.sinks.landing import read_keyed
+from stridelake.sources.landing import list_files
 from stridelake.sources.tables import table_path
 from stridelake.streaming.sink import append_once, appended, run_available
 
@@ -136,13 +138,29 @@ def series_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- incremental series load -------------------------------------------------------
 
-def start_incremental_series_load(spark: SparkSession, landing_root: str, folder: str, max_files: int = 1000):
-    """Append newly landed series files to the bronze stream table (file sink, exactly once)."""
-    texts = (spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files)
-             .text(landing_root, wholetext=True, pathGlobFilter="*.json")
-             .select(F.col("_metadata.file_path").alias("_source"), "value"))
-    rows = series_rows(texts, landing_root).drop("channels")
-    return append_once(rows, folder)
+ARRIVAL = "file_path string"
+
+
+def note_arrivals(spark: SparkSession, landing_root: str, arrivals: str, per_file: int) -> None:
+    """Append the names of series files that are not in the table ``arrivals`` yet, at most ``per_file`` to a part file."""
+    names = list_files(spark, landing_root).where("endswith(path, '.json')").withColumnRenamed("path", "file_path")
+    spark.createDataFrame([], ARRIVAL).write.mode("append").parquet(arrivals)
+    new = names.join(spark.read.schema(ARRIVAL).parquet(arrivals), "file_path", "left_anti")
+    new.write.mode("append").option("maxRecordsPerFile", per_file).parquet(arrivals)
+
+
+def start_incremental_series_load(spark: SparkSession, landing_root: str, folder: str, max_files: int = 100_000):
+    """Append newly landed series files to the bronze stream table (file sink, exactly once).
+
+    Files that landed since the last call are noted in a table first, and the stream follows that table, at most
+    ``max_files`` names a batch.  So its checkpoint and the driver keep no list of files, and a file counts as new
+    whatever its modification time.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    note_arrivals(spark, landing_root, f"{folder}/arrivals", max(max_files // tasks, 1))
+    arrivals = spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", min(tasks, max_files)).parquet(f"{folder}/arrivals")
+    texts = read_keyed(arrivals, landing_root, "file_path").toDF("file_path", "value")
+    return append_once(parsed_series(texts).drop("channels"), folder)
 
 
 def read_series_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,8 @@ from stridelake.plans import activity_reports as ar
 from stridelake.plans.silver import merge_activity_versions, upsert_view
 from stridelake.sinks.landing import land_keyed, read_keyed
 from stridelake.sinks.tables import publish_table, table_name
-from stridelake.streaming.jobs import (hourly_loads, quota_windows, start_activity_upsert, start_hourly_loads, start_quota_monitor,
-                                       upserted_activities)
+from stridelake.streaming.jobs import (hourly_loads, quota_windows, read_series_table, start_activity_upsert, start_hourly_loads,
+                                       start_incremental_series_load, start_quota_monitor, upserted_activities)
 from stridelake.streaming.sink import run_available
 
 ACT_SCHEMA = ("id bigint, athlete_id bigint, name string, sport_type string, commute boolean, "
@@ -212,3 +212,29 @@ def test_named_files_are_read_by_few_tasks(spark, scratch_dir):
     back = read_keyed(rows.where("p not like 'a/1%'"), root, "p")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.where("p not like 'a/1%'").collect()))
     assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_series_load_takes_each_arriving_file_once(spark, scratch_dir):
+    landing, folder = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
+
+    def land(name, text='{"time": {"data": [0, 1]}}', days_old=0):
+        os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+        with open(f"{landing}/{name}", "w") as out:
+            out.write(text)
+        at = T0.timestamp() - days_old * 86_400
+        os.utime(f"{landing}/{name}", (at, at))
+
+    def load():
+        run_available(start_incremental_series_load(spark, landing, folder, max_files=20))
+        return sorted(map(tuple, read_series_table(spark, folder).collect()))
+
+    first = [f"{k}/streams/{k}_streams.json" for k in range(60)]
+    for name in [*first, "_hidden.json", "1/.part.json", "_staged/a.json", "1/notes.txt"]:
+        land(name)
+    want = [(name, name.split("/")[0], 2) for name in first]
+    assert load() == sorted(want)
+    land("1/streams/a b+c%20é_streams.json", "{}", days_old=30)  # arrives late, with an old time
+    land("deep/er/and/deeper/7_streams.json", "no document")
+    want += [("1/streams/a b+c%20é_streams.json", "", None), ("deep/er/and/deeper/7_streams.json", "7", None)]
+    assert load() == sorted(want)
+    assert load() == sorted(want)
