@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.plans import activity_reports as ar
 from stridelake.plans.silver import merge_activity_versions, upsert_view
-from stridelake.sinks.landing import land_keyed, read_keyed
+from stridelake.sinks.landing import StagedFiles, land_keyed, read_keyed
 from stridelake.sinks.tables import publish_table, table_name
 from stridelake.streaming.jobs import (hourly_loads, quota_windows, read_series_table, start_activity_upsert, start_hourly_loads,
                                        start_incremental_series_load, start_quota_monitor, upserted_activities)
@@ -214,6 +214,13 @@ def test_named_files_are_read_by_few_tasks(spark, scratch_dir):
     assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
+def test_staged_files_need_no_folder_per_target(scratch_dir):
+    staged = tempfile.mkdtemp(dir=scratch_dir)
+    part = StagedFiles(staged).write(iter([(f"{k}/activity/{k}.json", "{}") for k in range(50)]))
+    assert os.listdir(staged) == [part.name]
+    assert not any(entry.is_dir() for entry in os.scandir(f"{staged}/{part.name}"))
+
+
 def test_series_load_takes_each_arriving_file_once(spark, scratch_dir):
     landing, folder = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
 
