@@ -155,6 +155,34 @@ def test_each_task_commits_its_own_answers(spark, scratch_dir):
     assert max(files.values()) > 1
 
 
+def test_tasks_commit_many_batches_in_one_job(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    accounts = spark.range(1, 7).withColumnRenamed("id", "account_id")
+
+    def api(break_at):  # made up for the test: six accounts with 30 activities each
+        def call(account_id, endpoint, params):
+            with open(f"{folder}/requests", "a") as log:
+                log.write(f"|{account_id} {endpoint} {(params or {}).get('page')}\n")
+                if log.tell() > break_at:
+                    raise RuntimeError("the job was stopped")
+            if endpoint == "/athlete/activities":
+                return 200, {}, json.dumps([{"id": 100 * account_id + k} for k in range(30)] if params["page"] == "1" else [])
+            return 200, {}, "{}"
+        return call
+
+    with pytest.raises(Exception, match="the job was stopped"):
+        download(accounts, api(5000), f"{folder}/d", partitions=4, batch=20)
+    answers = download(accounts, api(10**9), f"{folder}/d", partitions=4, batch=20)
+    wanted = 6 * (1 + 2 + 60)
+    good = answers.where("status = 200").selectExpr("account_id", "endpoint", "params['page'] as page")
+    assert good.count() == good.distinct().count() == wanted
+    retries = 3  # of a task that fails, by the cluster
+    assert len(_requests(folder)) - wanted <= 20 * (1 + retries)
+    by_tasks, by_jobs = ({os.path.dirname(f) for f in glob.glob(f"{folder}/d/responses/batch=*/{name}.parquet")}
+                         for name in ("part-?????", "part-*-*"))
+    assert len(by_tasks) > len(by_jobs) and len(by_jobs) <= 12
+
+
 def test_landed_listing_keeps_its_text(spark, scratch_dir):
     folder = tempfile.mkdtemp(dir=scratch_dir)
     pages = ['[{"id": 1, "distance": 12345678901234567.891} ,\n {"id":2}]', " [ ] ", '[{"id": 3}]']
